@@ -20,7 +20,9 @@ from catalogscope.operators import attributes, flags, stewardship, visits
 from catalogscope.plans import bi, usage
 from catalogscope.plans import flags as flag_plans
 from catalogscope.plans import stewardship as steward_plans
-from catalogscope.sources.catalog import read_catalog
+from catalogscope.session import fresh_shared_dir
+from catalogscope.sources.catalog import read_catalog, table_path
+from catalogscope.streaming import incremental, reports
 
 # Reference date of the activity report: the day after the catalog's event span.
 REPORT_AS_OF = dt.date(2026, 7, 1)
@@ -133,3 +135,106 @@ def workbook_profiles(spark: SparkSession, catalog_dir: str) -> DataFrame:
 
 
 USER_ACTIVITY_STATUS_SQL = usage.user_activity_status_sql(REPORT_AS_OF.isoformat())
+
+
+# Streaming and incremental jobs. Each run reads the log table as a stream
+# from its start, keeps its checkpoint and maintained table in a new folder
+# below the session's shared checkpoint folder, runs until the log is
+# consumed, and returns the maintained table.
+
+
+def _stream_run(spark: SparkSession, catalog_dir: str, name: str, log: str, start, read) -> DataFrame:
+    cat = read_catalog(spark, catalog_dir)
+    root = fresh_shared_dir(spark, name)
+    reports.run_to_end(start(spark, cat, table_path(catalog_dir, log), root))
+    return read(spark, root)
+
+
+def streaming_daily_visits_by_type(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_daily_visits_by_type", "catalog_visits",
+        reports.start_daily_visits_by_type, reports.read_daily_visits_by_type,
+    )
+
+
+def streaming_daily_bi_visits(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_daily_bi_visits", "catalog_visits",
+        reports.start_daily_bi_visits, reports.read_daily_bi_visits,
+    )
+
+
+def streaming_daily_article_visits(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_daily_article_visits", "catalog_visits",
+        reports.start_daily_article_visits, reports.read_daily_article_visits,
+    )
+
+
+def streaming_last_object_visit(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_last_object_visit", "catalog_visits",
+        reports.start_last_object_visit, reports.read_last_object_visit,
+    )
+
+
+def streaming_user_activity_status(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_user_activity_status", "catalog_visits",
+        reports.start_user_activity_status,
+        lambda s, root: reports.read_user_activity_status(s, root, REPORT_AS_OF),
+    )
+
+
+def streaming_daily_flag_activity(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_daily_flag_activity", "object_flags",
+        reports.start_daily_flag_activity, reports.read_daily_flag_activity,
+    )
+
+
+def streaming_workbook_profiles(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_workbook_profiles", "catalog_visits",
+        reports.start_workbook_profiles, reports.read_workbook_profiles,
+    )
+
+
+def streaming_daily_query_stats(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "streaming_daily_query_stats", "query_log",
+        lambda s, cat, path, root: incremental.start_daily_query_stats(s, path, root),
+        incremental.read_daily_query_stats,
+    )
+
+
+def daily_query_stats_incremental(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "daily_query_stats_incremental", "query_log",
+        lambda s, cat, path, root: incremental.start_daily_query_stats(s, path, root),
+        incremental.read_daily_query_stats,
+    )
+
+
+def daily_visits_by_type_incremental(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "daily_visits_by_type_incremental", "catalog_visits",
+        incremental.start_daily_visits_by_type, incremental.read_daily_visits_by_type,
+    )
+
+
+def object_last_visit_upsert(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "object_last_visit_upsert", "catalog_visits",
+        incremental.start_object_last_visit, incremental.read_object_last_visit,
+    )
+
+
+def user_last_visit_upsert(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    cat = read_catalog(spark, catalog_dir)
+    root = fresh_shared_dir(spark, "user_last_visit_upsert")
+    query = incremental.start_user_last_visit(
+        spark, cat, table_path(catalog_dir, "catalog_visits"), root, REPORT_AS_OF
+    )
+    reports.run_to_end(query)
+    return incremental.read_user_activity_status(spark, cat, root, REPORT_AS_OF)
