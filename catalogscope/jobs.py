@@ -21,7 +21,9 @@ from catalogscope.plans import bi, usage
 from catalogscope.plans import flags as flag_plans
 from catalogscope.plans import stewardship as steward_plans
 from catalogscope.session import fresh_shared_dir
+from catalogscope.plans.suite import run_report_suite
 from catalogscope.sources.catalog import read_catalog, table_path
+from catalogscope.sources.snapshot import ingest_snapshot, read_snapshot
 from catalogscope.streaming import incremental, reports
 
 # Reference date of the activity report: the day after the catalog's event span.
@@ -238,3 +240,46 @@ def user_last_visit_upsert(spark: SparkSession, catalog_dir: str) -> DataFrame:
     )
     reports.run_to_end(query)
     return incremental.read_user_activity_status(spark, cat, root, REPORT_AS_OF)
+
+
+def catalog_snapshot_ingest(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Ingest the export into a new snapshot folder below the shared checkpoint folder."""
+    return ingest_snapshot(spark, catalog_dir, fresh_shared_dir(spark, "catalog_snapshot"))
+
+
+def report_suite(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Snapshot the export, then write all eleven reports over that snapshot."""
+    snapshot_root = fresh_shared_dir(spark, "catalog_snapshot")
+    ingest_snapshot(spark, catalog_dir, snapshot_root)
+    cat = read_snapshot(spark, snapshot_root)
+    return run_report_suite(spark, cat, fresh_shared_dir(spark, "report_suite"), REPORT_AS_OF)
+
+
+def _count_sql(label_col: str, parts: dict[str, str]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS {label_col}, COUNT(*) AS row_count FROM ({sql}) q" for name, sql in parts.items()
+    )
+
+
+CATALOG_SNAPSHOT_INGEST_SQL = _count_sql(
+    "table_name", {name: f"SELECT * FROM {name}" for name in (
+        "object_types", "object_fields", "catalog_users", "catalog_objects", "object_field_values",
+        "field_values", "catalog_visits", "query_log", "object_flags")}
+)
+
+REPORT_SUITE_SQL = _count_sql(
+    "report",
+    {
+        "user_activity_status": USER_ACTIVITY_STATUS_SQL,
+        "daily_query_stats": usage.DAILY_QUERY_STATS_SQL,
+        "daily_visits_by_type": usage.DAILY_VISITS_BY_TYPE_SQL,
+        "daily_bi_visits": usage.DAILY_BI_VISITS_SQL,
+        "daily_article_visits": usage.DAILY_ARTICLE_VISITS_SQL,
+        "stewarded_objects": steward_plans.STEWARDED_OBJECTS_SQL,
+        "steward_coverage": steward_plans.STEWARD_COVERAGE_SQL,
+        "daily_flag_activity": flag_plans.DAILY_FLAG_ACTIVITY_SQL,
+        "bi_objects": bi.BI_OBJECTS_SQL,
+        "steward_directory": steward_plans.STEWARD_DIRECTORY_SQL,
+        "workbook_profiles": bi.WORKBOOK_PROFILES_SQL,
+    },
+)
