@@ -205,11 +205,11 @@ def pivot_attributes(
     give every combination. If a field id is missing from ``object_fields``
     the result is empty.
 
-    Plan: one filtered bridge scan joined once to the values, reduced to
-    distinct (key, field, value) rows; each attribute is a filter of that one
-    relation, and the per-attribute sets are inner-joined on the key. The
-    relation is hash-partitioned on the key once, which every distinct and
-    join downstream reuses, and no group is ever collected into one row.
+    Plan: one filtered bridge scan joined once to the values and
+    hash-partitioned on the key; each attribute's distinct values are taken
+    from that one relation, and the per-attribute sets are inner-joined on
+    the key. Every distinct and join downstream reuses the one partitioning,
+    and no group is ever collected into one row.
     """
     if not attributes:
         raise ValueError("pivot_attributes needs at least one attribute")
@@ -223,23 +223,34 @@ def pivot_attributes(
         rows = rows.where(F.col("object_type_id") == F.lit(object_type_id))
     # Fields must be listed in the dictionary; an unlisted id reaches nothing.
     rows = rows.join(cat.dictionary("object_fields").select("field_id"), "field_id", "left_semi")
-    # One hash partitioning on the key serves every per-attribute distinct and
-    # every join below, so the chain adds no further shuffle.
+    # One hash partitioning on the key serves every per-attribute distinct,
+    # every join and the final distinct below, so the chain adds no shuffle.
     reached = (
         rows.select(*KEY, "field_id", "value_fp")
         .join(cat.values.select("value_fp", *slots), "value_fp")
         .select(*KEY, "field_id", *slots)
         .repartition(*KEY)
     )
+    # Attributes are picked by joining a one-row-per-attribute table rather
+    # than by a filter: a filter would be pushed below the shared partitioning
+    # into a scan of its own per attribute, while the join keeps one
+    # identical subtree that Spark computes once and reuses. Each side keeps
+    # every chosen slot, for the same reason; the wanted slot is taken after
+    # the joins.
+    names = cat.spark.createDataFrame(
+        [(name, fid) for name, (fid, _) in attributes.items()], "attribute string, field_id bigint"
+    )
     out: DataFrame | None = None
-    for name, (fid, slot) in attributes.items():
+    for i, name in enumerate(attributes):
+        picked = F.broadcast(names.where(F.col("attribute") == F.lit(name)).select("field_id"))
         side = (
-            reached.where(F.col("field_id") == F.lit(fid))
-            .select(*KEY, F.col(slot).alias(name))
+            reached.join(picked, "field_id")
+            .select(*KEY, *[F.col(s).alias(f"{s}_{i}") for s in slots])
             .distinct()
         )
         out = side if out is None else out.join(side, KEY)
-    return out.select(*KEY, *attributes.keys())
+    chosen = [F.col(f"{slot}_{i}").alias(name) for i, (name, (_, slot)) in enumerate(attributes.items())]
+    return out.select(*KEY, *chosen).distinct()
 
 
 PIVOT_ATTRIBUTES_SQL = """

@@ -49,3 +49,15 @@ def test_article_visits_are_counted_before_the_title_join(spark, sf0001):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.index("Join Inner")
     assert "Aggregate [object_uuid" in optimized[join_at:], "visits must be aggregated below the join"
+
+
+def test_pivot_scans_the_bridge_once(spark, sf0001):
+    original = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_of(jobs.pivot_attributes(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", original)
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert sum("object_field_values" in s for s in scans) == 1
+    assert "ReusedExchange" in plan
