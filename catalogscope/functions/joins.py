@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df``, without running a job.
 
-    The check reads at most ``max_rows + 1`` rows. A larger input is returned
-    unmarked, so the planner falls back to a shuffled join (and adaptive
-    execution may still broadcast it once real sizes are known).
+    For a file scan this is the files' size scaled by the compression factor,
+    and a filter or projection never raises it, so it bounds the data from
+    above.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if its estimated size is at most ``max_bytes``.
+
+    A larger (or unknown) size leaves ``df`` unmarked, so the planner falls
+    back to a shuffled join, and adaptive execution may still broadcast it
+    once the real size is measured.
+    """
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

@@ -79,8 +79,8 @@ class Catalog:
     streaming jobs pass in-memory or static inputs.
     """
 
-    # Row limit below which a dictionary table (types, fields) is broadcast.
-    DICTIONARY_BROADCAST_ROWS = 1_000_000
+    # Size below which a dictionary table (types, fields) is broadcast.
+    DICTIONARY_BROADCAST_BYTES = 64 * 1024 * 1024
 
     def __init__(
         self,
@@ -157,13 +157,14 @@ class Catalog:
     def dictionary(self, name: str) -> DataFrame:
         """``object_types`` or ``object_fields``, broadcast when its size allows.
 
-        The row count is checked once per catalog; beyond the limit the table
-        is left to the planner's own join choice.
+        The size is checked once per catalog from the optimizer's estimate,
+        which needs no job; beyond the limit the table is left to the
+        planner's own join choice.
         """
         if name not in ("object_types", "object_fields"):
             raise KeyError(f"{name!r} is not a dictionary table")
         if name not in self._dicts:
-            self._dicts[name] = broadcast_if_small(self.table(name), self.DICTIONARY_BROADCAST_ROWS)
+            self._dicts[name] = broadcast_if_small(self.table(name), self.DICTIONARY_BROADCAST_BYTES)
         return self._dicts[name]
 
 

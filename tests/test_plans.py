@@ -61,3 +61,16 @@ def test_pivot_scans_the_bridge_once(spark, sf0001):
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert sum("object_field_values" in s for s in scans) == 1
     assert "ReusedExchange" in plan
+
+
+def test_dictionary_broadcast_follows_the_size_check(spark, sf0001):
+    from catalogscope.functions.joins import broadcast_if_small, estimated_bytes
+    from catalogscope.sources.catalog import read_catalog
+
+    types = read_catalog(spark, sf0001).types
+    size = estimated_bytes(types)
+    assert 0 < size < 1_000_000
+    hinted = broadcast_if_small(types, size)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" in hinted and "broadcast" in hinted
+    plain = broadcast_if_small(types, size - 1)._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in plain
