@@ -70,9 +70,11 @@ def test_maintained_table_matches_sql(spark, sf0001, name):
     assert_same(getattr(jobs, name)(spark, sf0001), sf0001, STREAMED[name])
 
 
-def test_approximate_query_stats_within_tolerance(spark, sf001):
-    exact = {r["date"]: r for r in jobs.daily_query_stats(spark, sf001).collect()}
-    approx = {r["date"]: r for r in jobs.approx_daily_query_stats(spark, sf001).collect()}
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_approximate_query_stats_within_tolerance(spark, request, folder):
+    catalog_dir = request.getfixturevalue(folder)
+    exact = {r["date"]: r for r in jobs.daily_query_stats(spark, catalog_dir).collect()}
+    approx = {r["date"]: r for r in jobs.approx_daily_query_stats(spark, catalog_dir).collect()}
     assert exact.keys() == approx.keys()
     for day, e in exact.items():
         a = approx[day]

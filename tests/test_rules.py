@@ -5,6 +5,8 @@ All names, emails and identifiers below are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from catalogscope.functions.expressions import FLAG_LABELS
 from catalogscope.operators.attributes import live_objects, pivot_attributes
 from catalogscope.operators.flags import classify_flags
@@ -13,11 +15,13 @@ from catalogscope.plans.bi import workbook_profiles
 from catalogscope.plans.flags import daily_flag_activity
 from catalogscope.plans.stewardship import steward_coverage, stewarded_objects
 from catalogscope.plans.usage import (
+    approx_daily_query_stats,
     daily_article_visits,
     daily_query_stats,
     daily_visits_by_type,
     user_activity_status,
 )
+from catalogscope.sources.catalog import Catalog
 from catalogscope.sources.schemas import TABLES
 from tests.catalog_builder import EMPTY, FALSE, TRUE, make_catalog, ref, text
 
@@ -66,6 +70,35 @@ def test_query_stats_count_null_fingerprint_users(spark):
     assert got == {dt.date(2026, 1, 5): (3, 2, 3), dt.date(2026, 1, 6): (0, 0, 1)}
 
 
+def test_approximate_query_stats_hold_their_bound_on_a_hot_day(spark):
+    # One day carries two thirds of 300k statements, tens of thousands of them
+    # distinct, so its sketches leave their sparse form; every 17th
+    # fingerprint is NULL and a day of only NULL fingerprints still counts users.
+    ids = spark.range(300_000)
+    day = F.when(F.col("id") % 3 == 0, F.lit(2)).otherwise(F.lit(1))
+    log = ids.select(
+        (F.col("id") % 9_001).alias("user_id"),
+        F.make_timestamp_ntz(F.lit(2026), F.lit(1), day, F.lit(12), F.lit(0), F.lit(0)).alias("executed_at_ts"),
+        F.when(F.col("id") % 17 == 0, F.lit(None)).otherwise(F.concat(F.lit("q"), (F.col("id") % 70_001).cast("string"))).alias(
+            "query_statement_fp"
+        ),
+    )
+    only_null = spark.createDataFrame([(5, D(2026, 1, 3), None), (6, D(2026, 1, 3), None)], TABLES["query_log"])
+    frames = {name: spark.createDataFrame([], schema) for name, schema in TABLES.items()}
+    frames["query_log"] = log.unionByName(only_null)
+    cat = Catalog(spark, frames=frames)
+    exact = {r.date: r for r in daily_query_stats(cat).collect()}
+    approx = {r.date: r for r in approx_daily_query_stats(cat).collect()}
+    assert exact.keys() == approx.keys() == {dt.date(2026, 1, d) for d in (1, 2, 3)}
+    assert exact[dt.date(2026, 1, 1)].number_of_unique_queries > 40_000
+    assert tuple(approx[dt.date(2026, 1, 3)])[1:] == (0, 0, 2)
+    for day_, e in exact.items():
+        a = approx[day_]
+        assert a.number_of_queries == e.number_of_queries
+        for col in ("number_of_unique_queries", "number_of_active_users"):
+            assert abs(a[col] - e[col]) <= max(1, 0.05 * e[col]), (day_, col, a[col], e[col])
+
+
 def test_visits_by_type_keeps_null_dates_and_deleted_objects_but_drops_unknown_types(spark):
     cat = make_catalog(
         spark,
