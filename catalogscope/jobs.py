@@ -120,6 +120,13 @@ def steward_coverage_summary(spark: SparkSession, catalog_dir: str) -> DataFrame
     return steward_plans.steward_coverage_summary(read_catalog(spark, catalog_dir))
 
 
+def steward_workload(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steward_plans.steward_workload(read_catalog(spark, catalog_dir), REPORT_AS_OF)
+
+
+STEWARD_WORKLOAD_SQL = steward_plans.steward_workload_sql(REPORT_AS_OF.isoformat())
+
+
 def steward_directory(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return steward_plans.steward_directory(read_catalog(spark, catalog_dir))
 

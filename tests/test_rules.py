@@ -13,7 +13,7 @@ from catalogscope.operators.flags import classify_flags
 from catalogscope.operators.stewardship import resolve_user_refs
 from catalogscope.plans.bi import workbook_profiles
 from catalogscope.plans.flags import daily_flag_activity
-from catalogscope.plans.stewardship import steward_coverage, stewarded_objects
+from catalogscope.plans.stewardship import steward_coverage, steward_workload, stewarded_objects
 from catalogscope.plans.usage import (
     approx_daily_query_stats,
     daily_article_visits,
@@ -309,3 +309,32 @@ def test_empty_catalog_gives_empty_reports_with_their_schema(spark):
     assert set(TABLES) == {
         "object_types", "object_fields", "catalog_users", "catalog_objects", "object_field_values",
         "field_values", "catalog_visits", "query_log", "object_flags"}
+
+
+def test_workload_counts_each_object_once_and_only_recent_attention_flags(spark):
+    # Pages p1 and p2 both carry u1's email, p3 carries u2's; d is deleted.
+    stewards = {"a": ["p1", "p2"], "b": ["p1"], "d": ["p1"], "c": ["p3"]}
+    bridge = [(o, 1, 8, f"r:{p}", "catalog") for o, pages in stewards.items() for p in pages]
+    bridge += [(o, 1, 9, "b:true" if o == "d" else "b:false", "catalog") for o in stewards]
+    bridge += [("p1", 6, 10, "t:u1", "catalog"), ("p2", 6, 3, "t:u1", "catalog"), ("p3", 6, 10, "t:u2", "catalog")]
+    flags = [
+        ("a", 1, 9, 2, False, D(2026, 6, 30, 23)),
+        ("b", 1, 9, 3, False, D(2026, 4, 2, 12)),
+        ("b", 1, 9, 1, False, D(2026, 6, 1)),
+        ("b", 1, 9, 2, False, D(2026, 7, 2)),
+        ("c", 1, 9, 3, True, D(2026, 4, 3)),
+        ("c", 1, 9, 2, False, D(2026, 5, 1)),
+        ("c", 1, 9, 2, False, D(2026, 5, 2)),
+        ("d", 1, 9, 2, False, D(2026, 6, 1)),
+    ]
+    cat = make_catalog(
+        spark,
+        catalog_users=[user(1, "u1", "u1@example.test"), user(2, "u2", "u2@example.test")],
+        catalog_objects=[(o, 1, f"/{o}") for o in stewards],
+        object_field_values=bridge,
+        field_values=[FALSE, TRUE, text("t:u1", "u1@example.test"), text("t:u2", "u2@example.test")]
+        + [ref(f"r:{p}", p, 6) for p in ("p1", "p2", "p3")],
+        object_flags=flags,
+    )
+    got = {r.user_name: (r.stewarded_objects, r.flagged_objects) for r in steward_workload(cat, "2026-07-01").collect()}
+    assert got == {"u1": (2, 1), "u2": (1, 1)}
