@@ -127,6 +127,13 @@ def steward_workload(spark: SparkSession, catalog_dir: str) -> DataFrame:
 STEWARD_WORKLOAD_SQL = steward_plans.steward_workload_sql(REPORT_AS_OF.isoformat())
 
 
+def stale_stewarded_objects(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return steward_plans.stale_stewarded_objects(read_catalog(spark, catalog_dir), REPORT_AS_OF)
+
+
+STALE_STEWARDED_OBJECTS_SQL = steward_plans.stale_stewarded_objects_sql(REPORT_AS_OF.isoformat())
+
+
 def steward_directory(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return steward_plans.steward_directory(read_catalog(spark, catalog_dir))
 

@@ -33,6 +33,7 @@ CASES = {
     "steward_coverage_summary": steward_plans.STEWARD_COVERAGE_SUMMARY_SQL,
     "steward_directory": steward_plans.STEWARD_DIRECTORY_SQL,
     "steward_workload": jobs.STEWARD_WORKLOAD_SQL,
+    "stale_stewarded_objects": jobs.STALE_STEWARDED_OBJECTS_SQL,
     "daily_flag_activity": flag_plans.DAILY_FLAG_ACTIVITY_SQL,
     "bi_objects": bi.BI_OBJECTS_SQL,
     "workbook_profiles": bi.WORKBOOK_PROFILES_SQL,

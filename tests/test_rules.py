@@ -13,7 +13,12 @@ from catalogscope.operators.flags import classify_flags
 from catalogscope.operators.stewardship import resolve_user_refs
 from catalogscope.plans.bi import workbook_profiles
 from catalogscope.plans.flags import daily_flag_activity
-from catalogscope.plans.stewardship import steward_coverage, steward_workload, stewarded_objects
+from catalogscope.plans.stewardship import (
+    stale_stewarded_objects,
+    steward_coverage,
+    steward_workload,
+    stewarded_objects,
+)
 from catalogscope.plans.usage import (
     approx_daily_query_stats,
     daily_article_visits,
@@ -338,3 +343,34 @@ def test_workload_counts_each_object_once_and_only_recent_attention_flags(spark)
     )
     got = {r.user_name: (r.stewarded_objects, r.flagged_objects) for r in steward_workload(cat, "2026-07-01").collect()}
     assert got == {"u1": (2, 1), "u2": (1, 1)}
+
+
+def test_stale_objects_edges_of_the_window(spark):
+    # Report date 2026-07-01, stale after 90 days: 2026-04-02 is stale, 2026-04-03 is not.
+    objs = ["never", "edge", "recent", "future_only", "null_time", "gone"]
+    bridge = [(o, 1, 8, "r:p", "catalog") for o in objs]
+    bridge += [(o, 1, 9, "b:true" if o == "gone" else "b:false", "catalog") for o in objs]
+    bridge += [("p", 6, 10, "t:u", "catalog")]
+    visits = [
+        (1, "edge", 1, D(2026, 4, 2, 23, 59)),
+        (1, "edge", 1, D(2026, 3, 1)),
+        (1, "recent", 1, D(2026, 4, 3, 0, 1)),
+        (1, "future_only", 1, D(2026, 7, 2)),
+        (1, "null_time", 1, None),
+        (1, "null_time", 1, D(2025, 12, 31)),
+    ]
+    cat = make_catalog(
+        spark,
+        catalog_users=[user(1, "u", "u@example.test")],
+        catalog_objects=[(o, 1, f"/{o}") for o in objs],
+        object_field_values=bridge,
+        field_values=[FALSE, TRUE, text("t:u", "u@example.test"), ref("r:p", "p", 6)],
+        catalog_visits=visits,
+    )
+    got = {r.object_uuid: (r.last_visit, r.days_since_last_visit) for r in stale_stewarded_objects(cat, "2026-07-01").collect()}
+    assert got == {
+        "never": (None, None),
+        "edge": (D(2026, 4, 2, 23, 59), 90),
+        "future_only": (None, None),
+        "null_time": (D(2025, 12, 31), 182),
+    }
