@@ -142,6 +142,10 @@ def daily_flag_activity(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return flag_plans.daily_flag_activity(read_catalog(spark, catalog_dir))
 
 
+def flag_propagation_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return flag_plans.flag_propagation_summary(read_catalog(spark, catalog_dir))
+
+
 def bi_objects(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return bi.bi_objects(read_catalog(spark, catalog_dir))
 

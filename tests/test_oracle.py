@@ -35,6 +35,7 @@ CASES = {
     "steward_workload": jobs.STEWARD_WORKLOAD_SQL,
     "stale_stewarded_objects": jobs.STALE_STEWARDED_OBJECTS_SQL,
     "daily_flag_activity": flag_plans.DAILY_FLAG_ACTIVITY_SQL,
+    "flag_propagation_summary": flag_plans.FLAG_PROPAGATION_SUMMARY_SQL,
     "bi_objects": bi.BI_OBJECTS_SQL,
     "workbook_profiles": bi.WORKBOOK_PROFILES_SQL,
 }

@@ -10,7 +10,7 @@ BATCH_JOBS = [
     "live_steward_assignments", "steward_eligible_objects", "steward_users", "classify_flags",
     "user_activity_status", "daily_query_stats", "approx_daily_query_stats", "daily_visits_by_type",
     "daily_bi_visits", "daily_article_visits", "stewarded_objects", "steward_coverage",
-    "steward_coverage_summary", "steward_directory", "steward_workload", "stale_stewarded_objects", "daily_flag_activity", "bi_objects",
+    "steward_coverage_summary", "steward_directory", "steward_workload", "stale_stewarded_objects", "daily_flag_activity", "flag_propagation_summary", "bi_objects",
     "workbook_profiles",
 ]
 

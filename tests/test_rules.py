@@ -12,7 +12,7 @@ from catalogscope.operators.attributes import live_objects, pivot_attributes
 from catalogscope.operators.flags import classify_flags
 from catalogscope.operators.stewardship import resolve_user_refs
 from catalogscope.plans.bi import workbook_profiles
-from catalogscope.plans.flags import daily_flag_activity
+from catalogscope.plans.flags import daily_flag_activity, flag_propagation_summary
 from catalogscope.plans.stewardship import (
     stale_stewarded_objects,
     steward_coverage,
@@ -374,3 +374,22 @@ def test_stale_objects_edges_of_the_window(spark):
         "future_only": (None, None),
         "null_time": (D(2025, 12, 31), 182),
     }
+
+
+def test_propagation_summary_counts_every_flag_by_its_mark(spark):
+    t = D(2026, 5, 1, 9)
+    cat = make_catalog(
+        spark,
+        object_flags=[
+            ("x", 1, 1, 2, False, t),
+            ("x", 1, 1, 2, False, t),
+            ("y", 1, 2, 2, True, t),
+            ("gone", 99, 2, 2, None, t),
+            ("x", 1, 1, 7, True, D(2026, 5, 2)),
+        ],
+    )
+    got = {(r.date, r.flag_type_code, r.flag_type): tuple(r)[3:] for r in flag_propagation_summary(cat).collect()}
+    assert got == {
+        (dt.date(2026, 5, 1), 2, "WARNING"): (2, 1, 1),
+        (dt.date(2026, 5, 2), 7, None): (0, 1, 0),
+    }
