@@ -5,9 +5,10 @@ table. Every job opens the tables it needs with their declared schemas and
 returns the report as a lazy DataFrame; writing it is up to the caller (see
 :mod:`catalogscope.plans.sinks` and :mod:`catalogscope.cli`).
 
-Parameters are the reports' defaults. ``user_activity_status`` pins its
-reference date to :data:`REPORT_AS_OF` so that repeated runs agree; pass
-another date through :func:`catalogscope.plans.usage.user_activity_status`.
+Parameters are the reports' defaults. ``user_activity_status``,
+``steward_workload`` and ``stale_stewarded_objects`` pin their reference date
+to :data:`REPORT_AS_OF` so that repeated runs agree; pass another date
+through the functions of the same names in :mod:`catalogscope.plans`.
 """
 
 from __future__ import annotations
