@@ -237,6 +237,14 @@ def daily_query_stats_incremental(spark: SparkSession, catalog_dir: str) -> Data
     )
 
 
+def approx_daily_query_stats_incremental(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return _stream_run(
+        spark, catalog_dir, "approx_daily_query_stats_incremental", "query_log",
+        lambda s, cat, path, root: incremental.start_approx_daily_query_stats(s, path, root),
+        incremental.read_approx_daily_query_stats,
+    )
+
+
 def daily_visits_by_type_incremental(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return _stream_run(
         spark, catalog_dir, "daily_visits_by_type_incremental", "catalog_visits",

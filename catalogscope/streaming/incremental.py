@@ -15,7 +15,12 @@ is the fold of those folders:
   batch keeps its (day, fingerprint) and (day, user) pairs that no earlier
   batch holds, found with an anti-join against the stored sets of earlier
   batches only; a replay therefore finds the same new pairs. The day's
-  distinct counts are the number of stored pairs, added up per batch.
+  distinct counts are the number of stored pairs, added up per batch;
+* approximate query statistics: each batch stores one HyperLogLog sketch of
+  statements and one of users per day, built from that batch alone, and the
+  table merges every batch's sketches of a day. The stored state is a few
+  kilobytes per day and batch however many distinct values arrive, and a
+  replayed batch rewrites the same sketches.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from catalogscope.functions.expressions import calendar_day
 from catalogscope.plans.usage import (
+    APPROX_LG_K,
     INACTIVE_AFTER_DAYS,
     activity_from_last_dates,
     enabled_users,
@@ -264,3 +270,54 @@ def start_daily_query_stats(
 
 def read_daily_query_stats(spark: SparkSession, root: str) -> DataFrame:
     return QueryStatsState(spark, root).table()
+
+
+# Daily query statistics with approximate distinct counts.
+
+_DAY_SKETCHES = T.StructType(
+    [
+        T.StructField("date", T.DateType()),
+        T.StructField("number_of_queries", T.LongType()),
+        T.StructField("statement_sketch", T.BinaryType()),
+        T.StructField("user_sketch", T.BinaryType()),
+    ]
+)
+
+
+class ApproxQueryStatsState:
+    """Per-batch, per-day statement counts and HyperLogLog sketches of statements and users."""
+
+    def __init__(self, spark: SparkSession, root: str, lg_config_k: int = APPROX_LG_K):
+        self.days = UpdateLog(spark, os.path.join(root, "day_sketches"), _DAY_SKETCHES)
+        self.lg_config_k = lg_config_k
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        delta = batch.groupBy(calendar_day("executed_at_ts").alias("date")).agg(
+            F.count("query_statement_fp").alias("number_of_queries"),
+            F.hll_sketch_agg("query_statement_fp", self.lg_config_k).alias("statement_sketch"),
+            F.hll_sketch_agg("user_id", self.lg_config_k).alias("user_sketch"),
+        )
+        self.days.write(delta, batch_id)
+
+    def table(self) -> DataFrame:
+        return self.days.folded(
+            ["date"],
+            [
+                F.sum("number_of_queries").cast("bigint").alias("number_of_queries"),
+                F.hll_sketch_estimate(F.hll_union_agg("statement_sketch")).alias("number_of_unique_queries"),
+                F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("number_of_active_users"),
+            ],
+        )
+
+
+def start_approx_daily_query_stats(
+    spark: SparkSession, query_log_path: str, root: str, max_files_per_trigger: int | None = 1, **kw
+) -> StreamingQuery:
+    """Maintain per-day statement counts and approximate distinct-statement and user counts."""
+    state = ApproxQueryStatsState(spark, root)
+    stream = log_stream(spark, query_log_path, "query_log", max_files_per_trigger)
+    return _apply_batches(stream, root, "approx_daily_query_stats_incremental", state.apply, **kw)
+
+
+def read_approx_daily_query_stats(spark: SparkSession, root: str) -> DataFrame:
+    return ApproxQueryStatsState(spark, root).table()

@@ -115,3 +115,35 @@ def test_update_log_latest_and_folded(spark, tmp_path):
 
     folded = {r.k: r.s for r in log.folded(["k"], [F.sum("v").alias("s")]).collect()}
     assert folded == {"a": 5, "b": 5, None: 9}
+
+
+def within_tolerance(approx, exact):
+    e = {r["date"]: r for r in exact.collect()}
+    a = {r["date"]: r for r in approx.collect()}
+    assert a.keys() == e.keys()
+    for day, row in e.items():
+        assert a[day]["number_of_queries"] == row["number_of_queries"]
+        for col in ("number_of_unique_queries", "number_of_active_users"):
+            assert abs(a[day][col] - row[col]) <= max(1, 0.05 * row[col]), (day, col)
+
+
+def test_approximate_query_stats_merge_sketches_across_batches_and_restart(spark, cat, sf0001, tmp_path):
+    logs, root = str(tmp_path / "log"), str(tmp_path / "state")
+    src = table_path(sf0001, "query_log")
+    split_log(src, logs, 4, last=2)
+    reports.run_to_end(incremental.start_approx_daily_query_stats(spark, logs, root))
+    split_log(src, logs, 4, first=2)
+    reports.run_to_end(incremental.start_approx_daily_query_stats(spark, logs, root))
+    within_tolerance(incremental.read_approx_daily_query_stats(spark, root), daily_query_stats(cat))
+
+
+def test_replaying_an_approximate_batch_changes_nothing(spark, cat, tmp_path):
+    state = incremental.ApproxQueryStatsState(spark, str(tmp_path / "state"))
+    log = cat.query_log
+    first, second = log.limit(300), log.subtract(log.limit(300))
+    state.apply(first, 0)
+    state.apply(second, 1)
+    once = spark_rows(state.table())
+    state.apply(second, 1)
+    assert spark_rows(state.table()) == once
+    within_tolerance(state.table(), daily_query_stats(cat))
