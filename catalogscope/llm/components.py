@@ -10,6 +10,21 @@ from pyspark.sql import functions as F
 from catalogscope.session import checkpoint_root
 
 
+#: Hash values that ``narrowed`` broadcasts at most.
+TAGS = 1 << 20
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` is among the wanted ones, thinned out before the join.
+
+    Only hash values modulo ``TAGS`` are broadcast, so the broadcast has a fixed bound.
+    They keep most unwanted rows, with their texts, out of the shuffle of the exact join.
+    """
+    tag = F.xxhash64(column).bitwiseAND(TAGS - 1)
+    tags = F.broadcast(wanted.select(tag.alias("tag")).distinct())
+    return rows.join(tags, tag == F.col("tag"), "left_semi").join(wanted.select(column).distinct(), column, "left_semi")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Distributed union-find: per node of the links ``(a, b)``, its component's smallest node.
 

@@ -1,52 +1,94 @@
 """Near-duplicate lines of a corpus, of which one stays.
 
-Equal lines are one item. Of each other line the character shingles that start a
-word are hashed and dealt into bands, and the two smallest hashes of a band form a
-key. Lines that share a key are compared by the Jaccard similarity of all their
-character shingles; what is similar is joined by union-find, and only the first
-line of each component stays in its document.
-
-All steps are DataFrame functions.
+Equal lines are one item. Of each other line all character shingles are MinHashed,
+and every two MinHash values form a band's key. Lines that share a key are compared
+by the Jaccard similarity of their shingles; what is similar is joined by
+distributed union-find, and only the first line of each component stays in its document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType
 
-from catalogscope.llm.components import clusters
+from catalogscope.llm.components import clusters, narrowed
+from catalogscope.llm.words import Substrings, distinct, mix, slices, span_hashes, spans_of, text_bytes, word_mask
 from catalogscope.session import checkpoint_root
 
-#: Characters of a shingle.
+#: UTF-8 bytes of a character shingle.
 SHINGLE = 16
 #: Bands of two MinHash values each. At a similarity of 0.8, two lines share a band's key with probability 0.64, and at least one of five with 0.994.
 BANDS = 5
-
-
-def _with_keys(lines: DataFrame) -> DataFrame:
-    """Add ``keys``, one for each band that has a hash.
-
-    Only shingles of words with some first letters are hashed, which are the same
-    ones wherever the words stand; a line without such words uses all its shingles.
-    """
-    starts = F.regexp_extract_all("line", F.lit(rf"(?s) (?=([aehorsu].{{{SHINGLE - 1}}}))"), F.lit(1))
-    lines = lines.withColumn("starts", starts)
-    lines = lines.withColumn("starts", F.when(F.size("starts") > 0, F.col("starts")).otherwise(_shingles(F.col("line"))))
-    lines = lines.withColumn("hashes", F.array_sort(F.transform("starts", lambda s: F.xxhash64(s))))
-    bands = F.transform(F.array(*map(F.lit, range(BANDS))), lambda i: F.slice(F.array_distinct(F.filter("hashes", lambda h: F.pmod(h, F.lit(BANDS)) == i)), 1, 2))
-    # naming the column twice keeps the optimizer from hashing anew for each band
-    bands = F.when(F.size("hashes") > 0, F.filter(bands, lambda band: F.size(band) > 0)).otherwise(F.array())
-    return lines.withColumn("keys", F.transform(bands, lambda band: F.xxhash64(band)))
-
-
-def _shingles(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1)))
-
-
-def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """Each line with a word: its document, place and text."""
-    split = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    return split.where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+_ORDERS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _shingles(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of the spans, and where each span's start; a shorter span is one shingle."""
+    last = np.maximum(begin + 1, end - SHINGLE + 1)
+    count = last - begin
+    first = np.cumsum(count) - count
+    at = np.repeat(begin - first, count) + np.arange(count.sum())
+    return Substrings(data).hashes(at, np.minimum(at + SHINGLE, np.repeat(end, count))), np.append(first, count.sum())
+
+
+def _lines(docs: DataFrame, text: str, key: str, signed: bool) -> DataFrame:
+    """Each line with a word as ``item``, its hash: with its document, place, length and band keys, or with its text."""
+    docs = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    schema = docs.select("doc", "version").schema.add("place", LongType()).add("item", LongType()).add("size", LongType()).add("keys", ArrayType(LongType()))
+    if not signed:
+        schema = docs.select().schema.add("item", LongType()).add("line", StringType())
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", 2 << 20):
+                data, starts = text_bytes(part.column("text"))
+                feeds = data == 0x0A
+                begin, end = spans_of(~feeds, starts)
+                words_before = np.append(0, np.cumsum(word_mask(data)))
+                real = words_before[end] > words_before[begin]
+                begin, end = begin[real], end[real]
+                items = pa.array(span_hashes(data, begin, end).view(np.int64))
+                if not signed:
+                    texts = data.tobytes()
+                    yield pa.RecordBatch.from_arrays([items, pa.array([texts[a:b].decode() for a, b in zip(begin.tolist(), end.tolist(), strict=True)], pa.string())], schema.names)
+                    continue
+                row = np.searchsorted(starts, begin, side="right") - 1
+                feeds_before = np.append(0, np.cumsum(feeds))
+                hashes, first = _shingles(data, begin, end)
+                keys = np.empty((len(begin), BANDS), dtype=np.uint64)
+                for band in range(BANDS if len(begin) else 0):
+                    low = [np.minimum.reduceat(hashes * order, first[:-1]) for order in _ORDERS[2 * band : 2 * band + 2]]
+                    keys[:, band] = mix(low[0] + mix(low[1] + np.uint64(band)))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(begin) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
+                place = feeds_before[begin] - feeds_before[starts[row]]
+                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(row)), part.column("version").take(pa.array(row)), pa.array(place), items, pa.array(end - begin), lists], schema.names)
+
+    return docs.mapInArrow(split, schema)
+
+
+def _alike(pairs: DataFrame, threshold: int) -> DataFrame:
+    """The pairs ``a, b`` whose texts ``line_a, line_b`` have a Jaccard similarity of at least ``threshold`` percent."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "line_a", 2 << 20):
+                sides = []
+                for column in ("line_a", "line_b"):
+                    data, starts = text_bytes(part.column(column))
+                    hashes, first = _shingles(data, starts[:-1], starts[1:])
+                    sides.append([distinct(hashes[i:j]) for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)])
+                keep = []
+                for a, b in zip(*sides, strict=True):
+                    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+                    keep.append(100 * common >= threshold * (len(a) + len(b) - common))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -54,7 +96,7 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
 
     The first line is the one in the document with the smallest key, and there the
     highest. Lines are near-duplicates if they are equal, or if their lengths and their sets of
-    16-character shingles both agree to at least ``threshold`` percent (the shorter
+    16-byte character shingles both agree to at least ``threshold`` percent (the shorter
     of the longer, and the Jaccard similarity); chains of such lines are one group.
     Lines without a word always stay.
     Null texts stay null and other columns pass through (a column
@@ -63,18 +105,14 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_lines_removed")
-    lines = _lines(docs, text, key).withColumn("item", F.xxhash64("line"))
-    signed = _with_keys(lines).select("doc", "version", "place", "item", F.length("line").cast("long").alias("size"), "keys").checkpoint()
+    signed = _lines(docs, text, key, signed=True).checkpoint()
     postings = signed.select(F.explode("keys").alias("key"), "item", "size")
 
     def similar(pairs: DataFrame) -> DataFrame:
         pairs = pairs.checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        found = lines.join(wanted, "item", "left_semi").select("item", "line").groupBy("item").agg(F.first("line").alias("line"))
-        sets = found.select("item", _shingles(F.col("line")).alias("set"))
-        both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-        common = F.size(F.array_intersect("set_a", "set_b"))
-        return both.where(100 * common >= threshold * (F.size("set_a") + F.size("set_b") - common))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().checkpoint()
+        found = narrowed(_lines(docs, text, key, signed=False), wanted, "item").dropDuplicates(["item"]).checkpoint()
+        return _alike(pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b"), threshold)
 
     found = clusters(postings, threshold, similar).withColumnRenamed("node", "item")
     place = F.struct("doc", "version", "place")
@@ -85,6 +123,6 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
     removed = removed.groupBy("doc", "version").agg(F.collect_set("place").alias("gone"))
 
     same = docs[key].eqNullSafe(removed["doc"]) & (F.xxhash64(docs[text]) == removed["version"])
-    kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains("gone", i))
+    kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains("gone", i.cast("long")))
     columns = [F.when(F.col("gone").isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else docs[c] for c in docs.columns]
     return docs.join(removed, same, "left").select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"))

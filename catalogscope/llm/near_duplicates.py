@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from catalogscope.llm.components import clusters
+from catalogscope.llm.components import clusters, narrowed
 from catalogscope.llm.words import lower_ascii, mix, shingle_sets, slices, text_bytes, words
 from catalogscope.session import checkpoint_root
 
@@ -109,8 +109,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80, text:
         margin = 5 * math.sqrt(threshold * (100 - threshold) / SKETCH)
         likely = both.where(100 * common >= (threshold - margin) * F.size(union)).select("a", "b").checkpoint()
         wanted = likely.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        wanted = items.join(wanted, "item").select("item", "doc", *prints)
-        texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted.select("doc").distinct(), "doc", "left_semi")
+        wanted = items.join(wanted, "item").select("item", "doc", *prints).checkpoint()
+        texts = narrowed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), wanted, "doc")
         full = _sets(texts, "text", "doc", width, None).join(wanted, ["doc", *prints]).dropDuplicates(["item"]).select("item", "size", "hashes")
         both = likely.join(full.toDF("a", "size_a", "set_a"), "a").join(full.toDF("b", "size_b", "set_b"), "b")
         shared = F.size(F.array_intersect("set_a", "set_b"))
