@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from catalogscope.session import checkpoint_root
 
 
+#: Times that every item is compared with one item under each of its keys.
+HUB_ROUNDS = 2
 #: Hash values that ``narrowed`` broadcasts at most.
 TAGS = 1 << 20
 
@@ -56,26 +58,30 @@ def clusters(postings: DataFrame, threshold: int, similar: Callable[[DataFrame],
     of at least ``threshold`` percent of its size.
 
     A large group of similar items must not become all its pairs. First every item
-    is compared only with the smallest item under each of its keys. What this links
-    is one class from then on, and only pairs from different classes under a key
-    are compared after it. A pair that is left out is connected already, so no
-    component is missed. Returns ``node, component`` for the items with a link.
+    is compared with one item under each of its keys, twice, and what this links is one
+    class from then on. Only pairs from different classes under a key are compared
+    after it. A pair that is left out is connected already, so no component is missed.
+    Returns ``node, component`` for the items with a link.
     """
     near_size = f"100 * least(size, other_size) >= {threshold} * greatest(size, other_size)"
-    shared = postings.groupBy("key").agg(F.min(F.struct("item", "size")).alias("first"), F.max("item").alias("last")).where("first.item < last")
-    shared = shared.select("key", F.col("first.item").alias("other"), F.col("first.size").alias("other_size"))
-    postings = postings.join(shared, "key").distinct().checkpoint()
-    pairs = postings.where(f"item > other and {near_size}").select(F.col("other").alias("a"), F.col("item").alias("b")).distinct()
-    links = similar(pairs).select("a", "b").checkpoint()
-    found = connected_components(links).checkpoint()
-
-    classed = postings.join(found.withColumnRenamed("node", "item"), "item", "left").select("key", "item", "size", F.coalesce("component", "item").alias("class"))
-    mixed = classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
-    classed = classed.join(mixed, "key", "left_semi").checkpoint()
-    classes = classed.select("key", "class").distinct()
+    shared = postings.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high").select("key")
+    postings = postings.join(shared, "key", "left_semi").distinct().withColumn("class", F.col("item")).checkpoint()
+    links, found, tried = None, None, None
+    for salt in range(HUB_ROUNDS):
+        hubs = postings.groupBy("key").agg(F.min(F.struct(F.xxhash64("item", F.lit(salt)), F.col("item").alias("other"), F.col("size").alias("other_size"), F.col("class").alias("other_class"))).alias("hub"))
+        pairs = postings.join(hubs.select("key", "hub.*"), "key").where(f"class <> other_class and {near_size}")
+        pairs = pairs.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")).distinct().checkpoint()
+        more = similar(pairs).select("a", "b").checkpoint()
+        links, tried = (more, pairs) if links is None else (links.unionAll(more), tried.unionAll(pairs))
+        found = connected_components(links).checkpoint()
+        classed = postings.drop("class").join(found.withColumnRenamed("node", "item"), "item", "left").select("key", "item", "size", F.coalesce("component", "item").alias("class"))
+        mixed = classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
+        postings = classed.join(mixed, "key", "left_semi").checkpoint()
+
+    classes = postings.select("key", "class").distinct()
     crossing = classes.join(classes.withColumnRenamed("class", "other_class"), "key").where("class < other_class")
-    others = classed.select("key", F.col("class").alias("other_class"), F.col("item").alias("other"), F.col("size").alias("other_size"))
-    rest = crossing.join(classed, ["key", "class"]).join(others, ["key", "other_class"]).where(near_size)
-    rest = rest.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    others = postings.select("key", F.col("class").alias("other_class"), F.col("item").alias("other"), F.col("size").alias("other_size"))
+    rest = crossing.join(postings, ["key", "class"]).join(others, ["key", "other_class"]).where(near_size)
+    rest = rest.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
     more = similar(rest).select("a", "b").checkpoint()
-    return connected_components(more.unionAll(found.select(F.col("component").alias("a"), F.col("node").alias("b")))) if not more.isEmpty() else found
+    return connected_components(links.unionAll(more)) if not more.isEmpty() else found

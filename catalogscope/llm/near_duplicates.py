@@ -23,7 +23,7 @@ from catalogscope.session import checkpoint_root
 
 SKETCH = 64
 #: Counters that tell frequent hashes from rare ones. A shared counter only makes a hash seem more frequent, which changes the order of work and no result.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 22
 
 
 def _sets(docs: DataFrame, text: str, key: str, width: int, kept: int | None) -> DataFrame:
@@ -62,8 +62,8 @@ def _rarest(items: DataFrame, threshold: int) -> DataFrame:
     p = threshold / 100
     least = math.floor(SKETCH * p - 4.7 * math.sqrt(SKETCH * p * (1 - p)))
     counts = items.select(F.explode("hashes").alias("hash")).groupBy(F.col("hash").bitwiseAND(COUNTERS - 1).alias("slot")).count().toArrow()
-    frequency = np.zeros(COUNTERS, dtype=np.int64)
-    frequency[counts["slot"].to_numpy()] = counts["count"].to_numpy()
+    frequency = np.zeros(COUNTERS, dtype=np.int32)
+    frequency[counts["slot"].to_numpy()] = np.minimum(counts["count"].to_numpy(), 2**31 - 1)
     shared = items.sparkSession.sparkContext.broadcast(frequency)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
