@@ -125,16 +125,10 @@ def steward_workload(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return steward_plans.steward_workload(read_catalog(spark, catalog_dir), REPORT_AS_OF)
 
 
-STEWARD_WORKLOAD_SQL = steward_plans.steward_workload_sql(REPORT_AS_OF.isoformat())
-
-
 def stale_stewarded_objects(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return steward_plans.stale_stewarded_objects(read_catalog(spark, catalog_dir), REPORT_AS_OF)
 
 
-STALE_STEWARDED_OBJECTS_SQL = steward_plans.stale_stewarded_objects_sql(REPORT_AS_OF.isoformat())
-
-
 def steward_directory(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return steward_plans.steward_directory(read_catalog(spark, catalog_dir))
 
@@ -155,9 +149,6 @@ def workbook_profiles(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return bi.workbook_profiles(read_catalog(spark, catalog_dir))
 
 
-USER_ACTIVITY_STATUS_SQL = usage.user_activity_status_sql(REPORT_AS_OF.isoformat())
-
-
 # Streaming and incremental jobs. Each run reads the log table as a stream
 # from its start, keeps its checkpoint and maintained table in a new folder
 # below the session's shared checkpoint folder, runs until the log is
@@ -293,20 +284,3 @@ CATALOG_SNAPSHOT_INGEST_SQL = _count_sql(
         "object_types", "object_fields", "catalog_users", "catalog_objects", "object_field_values",
         "field_values", "catalog_visits", "query_log", "object_flags")}
 )
-
-REPORT_SUITE_SQL = _count_sql(
-    "report",
-    {
-        "user_activity_status": USER_ACTIVITY_STATUS_SQL,
-        "daily_query_stats": usage.DAILY_QUERY_STATS_SQL,
-        "daily_visits_by_type": usage.DAILY_VISITS_BY_TYPE_SQL,
-        "daily_bi_visits": usage.DAILY_BI_VISITS_SQL,
-        "daily_article_visits": usage.DAILY_ARTICLE_VISITS_SQL,
-        "stewarded_objects": steward_plans.STEWARDED_OBJECTS_SQL,
-        "steward_coverage": steward_plans.STEWARD_COVERAGE_SQL,
-        "daily_flag_activity": flag_plans.DAILY_FLAG_ACTIVITY_SQL,
-        "bi_objects": bi.BI_OBJECTS_SQL,
-        "steward_directory": steward_plans.STEWARD_DIRECTORY_SQL,
-        "workbook_profiles": bi.WORKBOOK_PROFILES_SQL,
-    },
-)

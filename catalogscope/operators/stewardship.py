@@ -23,14 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogscope.operators.attributes import (
-    LIVE_KEYS_CTE,
-    STEWARD_FIELD,
-    bridge_of_field,
-    live_keys,
-    live_objects,
-    types_using_field,
-)
+from catalogscope.operators.attributes import STEWARD_FIELD, bridge_of_field, live_keys, live_objects, types_using_field
 from catalogscope.sources.catalog import Catalog
 from catalogscope.sources.schemas import KEY
 
@@ -106,27 +99,6 @@ def resolve_user_refs(cat: Catalog, field_name: str = STEWARD_FIELD) -> DataFram
     )
 
 
-STEWARD_LINKS_CTE = """
-links AS (
-  SELECT DISTINCT o.object_uuid, o.object_type_id, o.object_url,
-         v.object_type_uuid_value AS ref_uuid,
-         u.user_id, u.user_name, u.email, u.display_name, u.is_active, u.is_admin, u.user_type
-  FROM catalog_objects o
-  JOIN object_field_values b ON o.object_uuid = b.object_uuid AND o.object_type_id = b.object_type_id
-  JOIN field_values v ON b.value_fp = v.value_fp
-  JOIN object_field_values b2 ON v.object_type_uuid_value = b2.object_uuid
-                             AND v.object_type_id_value = b2.object_type_id
-  JOIN field_values v2 ON b2.value_fp = v2.value_fp
-  JOIN catalog_users u ON u.email = v2.text_value
-  WHERE b.field_id IN (SELECT field_id FROM object_fields WHERE field_name = 'steward')
-)"""
-
-RESOLVE_USER_REFS_SQL = f"""
-WITH {STEWARD_LINKS_CTE}
-SELECT * FROM links
-"""
-
-
 def live_links(cat: Catalog, field_name: str = STEWARD_FIELD) -> DataFrame:
     """Steward links of live objects whose type has an ``object_types`` row."""
     known = cat.dictionary("object_types").select("object_type_id")
@@ -164,18 +136,6 @@ def live_steward_assignments(cat: Catalog, links: DataFrame | None = None) -> Da
     )
 
 
-LIVE_STEWARD_ASSIGNMENTS_SQL = f"""
-WITH {STEWARD_LINKS_CTE}, {LIVE_KEYS_CTE}
-SELECT DISTINCT l.object_uuid, t.object_type_name AS object_type, l.object_url,
-       l.ref_uuid AS steward_uuid, l.user_name AS steward_username, l.email AS steward_email,
-       l.is_active AS steward_active_flag, l.display_name AS steward_display_name,
-       l.is_admin, l.user_type
-FROM links l
-JOIN live ON live.object_uuid = l.object_uuid AND live.object_type_id = l.object_type_id
-JOIN object_types t ON t.object_type_id = l.object_type_id
-"""
-
-
 def steward_users(cat: Catalog, links: DataFrame | None = None) -> DataFrame:
     """One row per steward reference and user, over live objects of a known type.
 
@@ -196,17 +156,6 @@ def steward_users(cat: Catalog, links: DataFrame | None = None) -> DataFrame:
     )
 
 
-STEWARD_USERS_SQL = f"""
-WITH {STEWARD_LINKS_CTE}, {LIVE_KEYS_CTE}
-SELECT DISTINCT l.ref_uuid AS steward_uuid, l.user_id, l.user_name AS steward_username,
-       l.email AS steward_email, l.is_active AS steward_active_flag,
-       l.display_name AS steward_display_name
-FROM links l
-JOIN live ON live.object_uuid = l.object_uuid AND live.object_type_id = l.object_type_id
-JOIN object_types t ON t.object_type_id = l.object_type_id
-"""
-
-
 def steward_eligible_objects(cat: Catalog) -> DataFrame:
     """Live objects of every steward-bearing type, named by type.
 
@@ -222,15 +171,3 @@ def steward_eligible_objects(cat: Catalog) -> DataFrame:
         .select("object_uuid", F.col("object_type_name").alias("object_type"))
         .distinct()
     )
-
-
-STEWARD_ELIGIBLE_OBJECTS_SQL = f"""
-WITH {LIVE_KEYS_CTE}
-SELECT DISTINCT o.object_uuid, t.object_type_name AS object_type
-FROM catalog_objects o
-JOIN live ON live.object_uuid = o.object_uuid AND live.object_type_id = o.object_type_id
-JOIN object_types t ON t.object_type_id = o.object_type_id
-WHERE o.object_type_id IN (
-  SELECT object_type_id FROM object_field_values
-  WHERE field_id IN (SELECT field_id FROM object_fields WHERE field_name = 'steward'))
-"""

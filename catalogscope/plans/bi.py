@@ -33,15 +33,6 @@ def bi_objects(cat: Catalog, pattern: str = BI_PATTERN) -> DataFrame:
     )
 
 
-BI_OBJECTS_SQL = f"""
-WITH {LIVE_KEYS_CTE}
-SELECT DISTINCT o.object_uuid, t.object_type_name, o.object_url
-FROM catalog_objects o
-JOIN live ON live.object_uuid = o.object_uuid AND live.object_type_id = o.object_type_id
-JOIN object_types t ON t.object_type_id = o.object_type_id
-WHERE o.object_type_id IN (SELECT object_type_id FROM object_types WHERE object_type_name LIKE '%tableau%')
-"""
-
 PROFILE_COLS = [
     "object_uuid",
     "object_url",

@@ -93,6 +93,7 @@ class Catalog:
         self._frames: dict[str, DataFrame] = {}
         for name, df in (frames or {}).items():
             self._frames[name] = conform(df, name)
+        self._replaced = set(self._frames)
         self._dicts: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -105,11 +106,17 @@ class Catalog:
             self._frames[name] = conform(raw, name)
         return self._frames[name]
 
+    @property
+    def paths(self) -> dict[str, str]:
+        """Where the tables are stored, without those given as frames."""
+        return {name: path for name, path in self._paths.items() if name not in self._replaced}
+
     def with_table(self, name: str, df: DataFrame) -> "Catalog":
         """A catalog sharing this one's tables, with ``name`` replaced by ``df``."""
         other = Catalog(self.spark, self._paths)
         other._frames = dict(self._frames)
         other._frames[name] = conform(df, name)
+        other._replaced = self._replaced | {name}
         return other
 
     def validate(self) -> None:

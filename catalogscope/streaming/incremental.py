@@ -88,7 +88,7 @@ def start_daily_visits_by_type(
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts.write(visits_by_type_and_day(cat, batch, types), batch_id)
 
-    stream = log_stream(spark, visits_path, "catalog_visits")
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
     return _apply_batches(stream, root, "daily_visits_by_type_incremental", apply, **kw)
 
 
@@ -117,7 +117,7 @@ def start_object_last_visit(spark: SparkSession, cat: Catalog, visits_path: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         last.write(batch.groupBy(*KEY).agg(F.max("timestamp").alias("last_visit")), batch_id)
 
-    stream = log_stream(spark, visits_path, "catalog_visits")
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
     return _apply_batches(stream, root, "object_last_visit_upsert", apply, **kw)
 
 
@@ -173,7 +173,7 @@ def start_user_last_visit(
         report = _activity_from_accounts(cat, current, as_of, inactive_after_days)
         report.write.mode("overwrite").parquet(os.path.join(root, PUBLISHED))
 
-    stream = log_stream(spark, visits_path, "catalog_visits")
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
     return _apply_batches(stream, root, "user_last_visit_upsert", apply, **kw)
 
 

@@ -108,7 +108,7 @@ def start_daily_visits_by_type(
     types = cat.dictionary("object_types")
     if pattern is not None:
         types = types.join(types_matching(cat, pattern), "object_type_id", "left_semi")
-    stream = log_stream(spark, visits_path, "catalog_visits")
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
     return _start(_visits_by_type(cat, stream, types), root, "daily_visits_by_type", **kw)
 
 
@@ -138,7 +138,7 @@ def start_daily_article_visits(
 ) -> StreamingQuery:
     """Visits per day and article title, each visit counted once per title row."""
     titles = article_titles(cat, article_type_id, title_field_id)
-    stream = log_stream(spark, visits_path, "catalog_visits").where(
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1)).where(
         F.col("object_type_id") == F.lit(article_type_id)
     )
     counted = (
@@ -167,7 +167,7 @@ def read_daily_article_visits(spark: SparkSession, root: str) -> DataFrame:
 
 def start_last_object_visit(spark: SparkSession, cat: Catalog, visits_path: str, root: str, **kw) -> StreamingQuery:
     """Latest visit time per object key; a late row never lowers it."""
-    stream = log_stream(spark, visits_path, "catalog_visits")
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
     latest = stream.groupBy(*KEY).agg(F.max("timestamp").alias("last_visit"))
     return _start(latest, root, "last_object_visit", **kw)
 
@@ -180,7 +180,7 @@ def read_last_object_visit(spark: SparkSession, root: str) -> DataFrame:
 
 def start_user_activity_status(spark: SparkSession, cat: Catalog, visits_path: str, root: str, **kw) -> StreamingQuery:
     """Latest visit date per enabled user name, from the visit stream."""
-    stream = log_stream(spark, visits_path, "catalog_visits").where(F.col("user_id").isNotNull())
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1)).where(F.col("user_id").isNotNull())
     latest = (
         stream.join(enabled_users(cat), "user_id")
         .groupBy("user_name")
@@ -211,7 +211,7 @@ def start_daily_flag_activity(spark: SparkSession, cat: Catalog, flags_path: str
     checkpoint_root(spark)
     live = live_keys(cat).distinct().checkpoint()
     stewards = steward_users(cat).checkpoint()
-    stream = log_stream(spark, flags_path, "object_flags")
+    stream = log_stream(spark, flags_path, "object_flags", kw.pop("max_files_per_trigger", 1))
     rows = flags_on_live_objects(cat, flags=stream, live=live).select(*FLAG_GROUP)
     counted = (
         label_flags(cat, rows, stewards)
@@ -247,7 +247,7 @@ def start_workbook_profiles(
     """
     checkpoint_root(spark)
     attrs = workbook_attributes(cat, workbook_type_id, workbook_fields).checkpoint()
-    stream = log_stream(spark, visits_path, "catalog_visits").where(
+    stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1)).where(
         F.col("object_type_id") == F.lit(workbook_type_id)
     )
     latest = stream.groupBy(*KEY).agg(F.max("timestamp").alias("last_visit"))

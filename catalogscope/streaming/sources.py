@@ -28,14 +28,16 @@ def log_stream(
     ``path`` is a folder whose files arrive over time (each file a batch,
     taken oldest first) or one Parquet file. The stored schema is taken from
     the files present now and checked against the declared one, exactly as
-    the batch reader does.
+    the batch reader does. Every data file counts, whatever its name and however
+    old it is when it arrives.
     """
     if is_file(spark, path):
         folder, glob = posixpath.dirname(path.rstrip("/")), posixpath.basename(path.rstrip("/"))
     else:
-        folder, glob = path, "*.parquet"
+        folder, glob = path, "*"
     stored = spark.read.option("pathGlobFilter", glob).parquet(folder).schema
-    reader = spark.readStream.schema(stored).option("pathGlobFilter", glob)
+    # by default a file that is a week older than the newest one seen is passed over
+    reader = spark.readStream.schema(stored).option("pathGlobFilter", glob).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return conform(reader.parquet(folder), table)

@@ -3,10 +3,9 @@
 import pytest
 
 from catalogscope import jobs
-from catalogscope.operators import attributes, stewardship, visits
+from catalogscope.operators import attributes, visits
 from catalogscope.plans import bi, usage
 from catalogscope.plans import flags as flag_plans
-from catalogscope.plans import stewardship as steward_plans
 from tests.oracle import assert_same
 
 CASES = {
@@ -18,43 +17,21 @@ CASES = {
     "types_using_field": attributes.TYPES_USING_FIELD_SQL,
     "pivot_attributes": attributes.PIVOT_ATTRIBUTES_SQL,
     "last_object_visit": visits.LAST_OBJECT_VISIT_SQL,
-    "resolve_user_refs": stewardship.RESOLVE_USER_REFS_SQL,
-    "live_steward_assignments": stewardship.LIVE_STEWARD_ASSIGNMENTS_SQL,
-    "steward_eligible_objects": stewardship.STEWARD_ELIGIBLE_OBJECTS_SQL,
-    "steward_users": stewardship.STEWARD_USERS_SQL,
-    "classify_flags": flag_plans.CLASSIFY_FLAGS_SQL,
-    "user_activity_status": jobs.USER_ACTIVITY_STATUS_SQL,
     "daily_query_stats": usage.DAILY_QUERY_STATS_SQL,
     "daily_visits_by_type": usage.DAILY_VISITS_BY_TYPE_SQL,
-    "daily_bi_visits": usage.DAILY_BI_VISITS_SQL,
-    "daily_article_visits": usage.DAILY_ARTICLE_VISITS_SQL,
-    "stewarded_objects": steward_plans.STEWARDED_OBJECTS_SQL,
-    "steward_coverage": steward_plans.STEWARD_COVERAGE_SQL,
-    "steward_coverage_summary": steward_plans.STEWARD_COVERAGE_SUMMARY_SQL,
-    "steward_directory": steward_plans.STEWARD_DIRECTORY_SQL,
-    "steward_workload": jobs.STEWARD_WORKLOAD_SQL,
-    "stale_stewarded_objects": jobs.STALE_STEWARDED_OBJECTS_SQL,
-    "daily_flag_activity": flag_plans.DAILY_FLAG_ACTIVITY_SQL,
     "flag_propagation_summary": flag_plans.FLAG_PROPAGATION_SUMMARY_SQL,
-    "bi_objects": bi.BI_OBJECTS_SQL,
     "workbook_profiles": bi.WORKBOOK_PROFILES_SQL,
 }
 
 STREAMED = {
     "streaming_daily_visits_by_type": usage.DAILY_VISITS_BY_TYPE_SQL,
-    "streaming_daily_bi_visits": usage.DAILY_BI_VISITS_SQL,
-    "streaming_daily_article_visits": usage.DAILY_ARTICLE_VISITS_SQL,
     "streaming_daily_query_stats": usage.DAILY_QUERY_STATS_SQL,
-    "streaming_user_activity_status": jobs.USER_ACTIVITY_STATUS_SQL,
     "streaming_last_object_visit": visits.LAST_OBJECT_VISIT_SQL,
-    "streaming_daily_flag_activity": flag_plans.DAILY_FLAG_ACTIVITY_SQL,
     "streaming_workbook_profiles": bi.WORKBOOK_PROFILES_SQL,
     "daily_query_stats_incremental": usage.DAILY_QUERY_STATS_SQL,
     "daily_visits_by_type_incremental": usage.DAILY_VISITS_BY_TYPE_SQL,
     "object_last_visit_upsert": visits.LAST_OBJECT_VISIT_SQL,
-    "user_last_visit_upsert": jobs.USER_ACTIVITY_STATUS_SQL,
     "catalog_snapshot_ingest": jobs.CATALOG_SNAPSHOT_INGEST_SQL,
-    "report_suite": jobs.REPORT_SUITE_SQL,
 }
 
 

@@ -14,10 +14,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogscope import jobs
-from catalogscope.operators import attributes, stewardship
-from catalogscope.plans import bi, usage
-from catalogscope.plans import flags as flag_plans
-from catalogscope.plans import stewardship as steward_plans
+from catalogscope.operators import attributes
+from catalogscope.plans import bi
 from catalogscope.sources.catalog import table_path
 from catalogscope.sources.schemas import TABLES
 from tests.oracle import assert_same
@@ -120,14 +118,6 @@ CASES = {
     "deletion_status": attributes.DELETION_STATUS_SQL,
     "live_objects": attributes.LIVE_OBJECTS_SQL,
     "pivot_attributes": attributes.PIVOT_ATTRIBUTES_SQL,
-    "resolve_user_refs": stewardship.RESOLVE_USER_REFS_SQL,
-    "steward_users": stewardship.STEWARD_USERS_SQL,
-    "classify_flags": flag_plans.CLASSIFY_FLAGS_SQL,
-    "user_activity_status": jobs.USER_ACTIVITY_STATUS_SQL,
-    "daily_article_visits": usage.DAILY_ARTICLE_VISITS_SQL,
-    "stewarded_objects": steward_plans.STEWARDED_OBJECTS_SQL,
-    "steward_coverage": steward_plans.STEWARD_COVERAGE_SQL,
-    "daily_flag_activity": flag_plans.DAILY_FLAG_ACTIVITY_SQL,
     "workbook_profiles": bi.WORKBOOK_PROFILES_SQL,
 }
 

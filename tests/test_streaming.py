@@ -147,3 +147,20 @@ def test_replaying_an_approximate_batch_changes_nothing(spark, cat, tmp_path):
     state.apply(second, 1)
     assert spark_rows(state.table()) == once
     within_tolerance(state.table(), daily_query_stats(cat))
+
+
+@pytest.mark.parametrize("start, read, batch, log", [
+    (reports.start_last_object_visit, reports.read_last_object_visit, last_object_visit, "catalog_visits"),
+    (incremental.start_daily_visits_by_type, incremental.read_daily_visits_by_type, daily_visits_by_type, "catalog_visits"),
+])
+def test_late_and_unsuffixed_files_are_counted(spark, cat, sf0001, tmp_path, start, read, batch, log):
+    logs, root = str(tmp_path / "log"), str(tmp_path / "state")
+    src = table_path(sf0001, log)
+    split_log(src, logs, 3, first=1)
+    reports.run_to_end(start(spark, cat, logs, root))
+    late = split_log(src, logs, 3, last=1)[0]
+    os.rename(late, late.removesuffix(".parquet"))
+    month_before = 1_700_000_000 - 30 * 86_400
+    os.utime(late.removesuffix(".parquet"), (month_before, month_before))
+    reports.run_to_end(start(spark, cat, logs, root, max_files_per_trigger=2))
+    same(read(spark, root), batch(cat))
