@@ -119,8 +119,9 @@ class NearestExamples:
     idf: np.ndarray
     keys: np.ndarray
     labels: np.ndarray
-    members: list[np.ndarray]  # for each term the examples that have it, in order
-    weights: list[np.ndarray]
+    members: np.ndarray  # postings by term and example: the example's place in its block, and its weight
+    weights: np.ndarray
+    cuts: np.ndarray  # for each term and block where its postings start, with the end last
     tops: np.ndarray  # for each term and block the largest weight
     prior: float  # share of toxic examples among those without a term
     votes: np.ndarray  # calibration: votes and the scores they stand for
@@ -133,15 +134,18 @@ class NearestExamples:
         prior = float((labels[silent].sum() + 0.5 * labels.mean()) / (silent.sum() + 0.5)) if len(labels) else 0.0
         # examples with the same main term lie together, which keeps the blocks' bounds close
         order = sorted(np.flatnonzero(~silent).tolist(), key=lambda i: (terms[i][np.argmax(vectors[i])], -vectors[i].max(), keys[i]))
-        members: list[list[int]] = [[] for _ in idf]
-        weights: list[list[float]] = [[] for _ in idf]
-        tops = np.zeros((len(idf), -(-len(order) // BLOCK)), dtype=np.float32)
-        for place, i in enumerate(order):
-            for t, w in zip(terms[i].tolist(), vectors[i].tolist(), strict=True):
-                members[t].append(place)
-                weights[t].append(w)
-                tops[t, place // BLOCK] = max(tops[t, place // BLOCK], np.nextafter(np.float32(w), np.float32(2)))
-        index = cls(idf, keys[order], labels[order], [np.array(m, dtype=np.int64) for m in members], [np.array(w) for w in weights], tops, prior, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+        blocks = -(-len(order) // BLOCK)
+        sizes = [len(terms[i]) for i in order]
+        place = np.repeat(np.arange(len(order)), sizes)
+        term = np.concatenate([terms[i] for i in order]) if order else np.zeros(0, dtype=np.int64)
+        weight = np.concatenate([vectors[i] for i in order]) if order else np.zeros(0)
+        by_term = np.lexsort((place, term))
+        place, term, weight = place[by_term], term[by_term], weight[by_term]
+        cell = term * (blocks + 1) + place // BLOCK
+        cuts = np.searchsorted(cell, np.arange(len(idf) * (blocks + 1))).reshape(len(idf), blocks + 1)
+        tops = np.zeros((len(idf), blocks))
+        np.maximum.at(tops, (term, place // BLOCK), weight)
+        index = cls(idf, keys[order], labels[order], place % BLOCK, weight, cuts, tops * (1 + 1e-12), prior, np.array([0.0, 1.0]), np.array([0.0, 1.0]))
         if order:
             votes = np.array([index.vote(*index.nearest(terms[i], vectors[i], skip=place)) for place, i in enumerate(order)])
             index.votes, index.scores = calibrate(votes, index.labels)
@@ -154,11 +158,11 @@ class NearestExamples:
         for block in np.argsort(-bounds, kind="stable").tolist():
             if bounds[block] <= (cosine[-1] if len(cosine) == NEIGHBOURS else 0):
                 break
-            sums = np.zeros(BLOCK)
-            for t, w in zip(terms.tolist(), vector.tolist(), strict=True):
-                a, b = np.searchsorted(self.members[t], (block * BLOCK, (block + 1) * BLOCK))
-                sums[self.members[t][a:b] - block * BLOCK] += w * self.weights[t][a:b]
-            if skip // BLOCK == block:
+            first = self.cuts[terms, block]
+            count = self.cuts[terms, block + 1] - first
+            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+            sums = np.bincount(self.members[at], weights=self.weights[at] * np.repeat(vector, count), minlength=BLOCK)
+            if skip >= 0 and skip // BLOCK == block:
                 sums[skip % BLOCK] = 0
             found = np.flatnonzero(sums)
             best, cosine = np.append(best, found + block * BLOCK), np.append(cosine, sums[found])
