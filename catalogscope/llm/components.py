@@ -1,17 +1,22 @@
-"""Connected components and similarity clusters as plain joins and aggregations."""
+"""Connected components and similarity clusters, as joins, aggregations and comparisons of bounded blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogscope.llm.words import slices
 from catalogscope.session import checkpoint_root
 
+#: Turns a column of texts into the sorted, distinct shingle hashes of each.
+Sets = Callable[[pa.ChunkedArray], list[np.ndarray]]
 
-#: Times that every item is compared with one item under each of its keys.
-HUB_ROUNDS = 2
+#: Sum of the sizes of the items that one task compares with others.
+BLOCK = 1 << 18
 #: Hash values that ``narrowed`` broadcasts at most.
 TAGS = 1 << 20
 
@@ -50,38 +55,80 @@ def connected_components(links: DataFrame) -> DataFrame:
     return nodes.unionAll(nodes.select(F.col("component").alias("node"), "component").distinct())
 
 
-def clusters(postings: DataFrame, threshold: int, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _alike(pairs: DataFrame, threshold: int, sets: Sets) -> DataFrame:
+    """The pairs ``a, b`` whose texts ``text_a, text_b`` have a Jaccard similarity of at least ``threshold`` percent."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text_a", 2 << 20):
+                keep = []
+                for a, b in zip(sets(part.column("text_a")), sets(part.column("text_b")), strict=True):
+                    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+                    keep.append(100 * common >= threshold * (len(a) + len(b) - common))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return pairs.mapInArrow(compare, "a long, b long")
+
+
+def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
+    """Links ``a, b`` between the asking and the other items of each block, one for each item and class that it is similar to."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        asks = table["asks"].to_numpy()
+        item, size, kind = (table[c].to_numpy() for c in ("item", "size", "class"))
+        found = sets(table["text"])
+        others = np.flatnonzero(~asks)
+        count = np.array([len(found[i]) for i in others], dtype=np.int64)
+        flat, owner = np.concatenate([found[i] for i in others] or [np.zeros(0, np.uint64)]), np.repeat(np.arange(len(others)), count)
+        order = np.argsort(flat)
+        flat, owner = flat[order], owner[order]
+        links = []
+        for i in np.flatnonzero(asks):
+            first, end = np.searchsorted(flat, found[i]), np.searchsorted(flat, found[i], side="right")
+            length = end - first
+            common = np.bincount(owner[np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())], minlength=len(others))
+            near = 100 * np.minimum(size[others], size[i]) >= threshold * np.maximum(size[others], size[i])
+            hits = others[near & (kind[others] != kind[i]) & (100 * common >= threshold * (len(found[i]) + count - common))]
+            links += [(item[i], item[j]) for j in hits[np.unique(kind[hits], return_index=True)[1]]]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return blocks.groupBy("hub", "ask_part", "other_part").applyInArrow(compare, "a long, b long")
+
+
+def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], DataFrame], sets: Sets, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
     """Components of all similar items among those that share a key.
 
-    ``postings`` has ``key, item, size``; ``similar`` takes pairs ``a, b`` of items
-    and returns those that truly are similar. An item can only be similar to one
-    of at least ``threshold`` percent of its size.
+    ``postings`` has ``key, item, size``. ``texts`` finds ``item, text`` of wanted items, and ``sets``
+    their shingles, whose Jaccard similarity counts. ``likely`` may thin out pairs ``a, b`` before that.
+    An item can only be similar to one of at least ``threshold`` percent of its size.
 
     A large group of similar items must not become all its pairs. First every item
-    is compared with one item under each of its keys, twice, and what this links is one
-    class from then on. Only pairs from different classes under a key are compared
-    after it. A pair that is left out is connected already, so no component is missed.
+    is compared with the hub of each of its keys, which is the same item for most keys of a group. What this
+    links is one class from then on. After it, only items outside their hub's class are
+    compared with the others around that hub, in blocks of bounded size that return no more than
+    one link for each class. A pair that is left out is connected already, so no component is missed.
     Returns ``node, component`` for the items with a link.
     """
-    near_size = f"100 * least(size, other_size) >= {threshold} * greatest(size, other_size)"
-    shared = postings.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high").select("key")
-    postings = postings.join(shared, "key", "left_semi").distinct().withColumn("class", F.col("item")).checkpoint()
-    links, found, tried = None, None, None
-    for salt in range(HUB_ROUNDS):
-        hubs = postings.groupBy("key").agg(F.min(F.struct(F.xxhash64("item", F.lit(salt)), F.col("item").alias("other"), F.col("size").alias("other_size"), F.col("class").alias("other_class"))).alias("hub"))
-        pairs = postings.join(hubs.select("key", "hub.*"), "key").where(f"class <> other_class and {near_size}")
-        pairs = pairs.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")).distinct().checkpoint()
-        more = similar(pairs).select("a", "b").checkpoint()
-        links, tried = (more, pairs) if links is None else (links.unionAll(more), tried.unionAll(pairs))
-        found = connected_components(links).checkpoint()
-        classed = postings.drop("class").join(found.withColumnRenamed("node", "item"), "item", "left").select("key", "item", "size", F.coalesce("component", "item").alias("class"))
-        mixed = classed.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("key")
-        postings = classed.join(mixed, "key", "left_semi").checkpoint()
-
-    classes = postings.select("key", "class").distinct()
-    crossing = classes.join(classes.withColumnRenamed("class", "other_class"), "key").where("class < other_class")
-    others = postings.select("key", F.col("class").alias("other_class"), F.col("item").alias("other"), F.col("size").alias("other_size"))
-    rest = crossing.join(postings, ["key", "class"]).join(others, ["key", "other_class"]).where(near_size)
-    rest = rest.select(F.least("item", "other").alias("a"), F.greatest("item", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
-    more = similar(rest).select("a", "b").checkpoint()
-    return connected_components(links.unionAll(more)) if not more.isEmpty() else found
+    hub = F.min(F.struct(F.xxhash64("item"), F.col("item").alias("hub"), F.col("size").alias("hub_size"))).alias("hub")
+    lists = postings.groupBy("key").agg(hub, F.min("item").alias("low"), F.max("item").alias("high")).where("low < high").select("key", "hub.hub", "hub.hub_size")
+    around = postings.join(lists, "key").select("hub", "hub_size", "item", "size").distinct().checkpoint()
+    pairs = around.where(f"item <> hub and 100 * least(size, hub_size) >= {threshold} * greatest(size, hub_size)")
+    pairs = likely(pairs.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()).checkpoint()
+    found = texts(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct())
+    links = _alike(pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b"), threshold, sets).checkpoint()
+    components = connected_components(links).checkpoint()
+
+    classed = around.join(components.withColumnRenamed("node", "item"), "item", "left").select("hub", "item", "size", F.coalesce("component", "item").alias("class"))
+    other = F.when(F.col("item") != F.col("hub"), F.col("class"))
+    mixed = classed.groupBy("hub").agg(F.min(other).alias("low"), F.max(other).alias("high"), F.max(F.when(F.col("item") == F.col("hub"), F.col("class"))).alias("main")).where("low < high")
+    members = classed.where("item <> hub").join(mixed.select("hub", "main"), "hub").withColumn("asks", F.expr("class <> main")).drop("main").checkpoint()
+    parts = members.groupBy("hub").agg(F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / BLOCK).alias("ask_parts"), F.ceil(F.sum("size") / BLOCK).alias("other_parts"))
+    members = members.join(parts, "hub")
+    own, every = "pmod(xxhash64(item), {0}s) as {0}", "explode(sequence(0L, {0}s - 1)) as {0}"
+    columns = ["hub", "item", "size", "class"]
+    asking = members.where("asks").selectExpr(*columns, "true as asks", own.format("ask_part"), every.format("other_part"))
+    others = members.selectExpr(*columns, "false as asks", every.format("ask_part"), own.format("other_part")).select(*asking.columns)
+    blocks = asking.unionAll(others).join(texts(members.select("item").distinct()), "item")
+    more = _across(blocks, threshold, sets).checkpoint()
+    return connected_components(links.unionAll(more)) if not more.isEmpty() else components

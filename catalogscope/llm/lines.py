@@ -41,7 +41,7 @@ def _lines(docs: DataFrame, text: str, key: str, signed: bool) -> DataFrame:
     docs = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     schema = docs.select("doc", "version").schema.add("place", LongType()).add("item", LongType()).add("size", LongType()).add("keys", ArrayType(LongType()))
     if not signed:
-        schema = docs.select().schema.add("item", LongType()).add("line", StringType())
+        schema = docs.select().schema.add("item", LongType()).add("text", StringType())
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,24 +71,11 @@ def _lines(docs: DataFrame, text: str, key: str, signed: bool) -> DataFrame:
     return docs.mapInArrow(split, schema)
 
 
-def _alike(pairs: DataFrame, threshold: int) -> DataFrame:
-    """The pairs ``a, b`` whose texts ``line_a, line_b`` have a Jaccard similarity of at least ``threshold`` percent."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "line_a", 2 << 20):
-                sides = []
-                for column in ("line_a", "line_b"):
-                    data, starts = text_bytes(part.column(column))
-                    hashes, first = _shingles(data, starts[:-1], starts[1:])
-                    sides.append([distinct(hashes[i:j]) for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)])
-                keep = []
-                for a, b in zip(*sides, strict=True):
-                    common = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
-                    keep.append(100 * common >= threshold * (len(a) + len(b) - common))
-                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return pairs.mapInArrow(compare, "a long, b long")
+def _shingled(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The distinct shingles of each line."""
+    data, starts = text_bytes(column)
+    hashes, first = _shingles(data, starts[:-1], starts[1:])
+    return [distinct(hashes[i:j]) for i, j in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
 
 
 def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -108,13 +95,10 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
     signed = _lines(docs, text, key, signed=True).checkpoint()
     postings = signed.select(F.explode("keys").alias("key"), "item", "size")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.checkpoint()
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct().checkpoint()
-        found = narrowed(_lines(docs, text, key, signed=False), wanted, "item").dropDuplicates(["item"]).checkpoint()
-        return _alike(pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b"), threshold)
+    def texts(wanted: DataFrame) -> DataFrame:
+        return narrowed(_lines(docs, text, key, signed=False), wanted.checkpoint(), "item").dropDuplicates(["item"]).checkpoint()
 
-    found = clusters(postings, threshold, similar).withColumnRenamed("node", "item")
+    found = clusters(postings, threshold, texts, _shingled).withColumnRenamed("node", "item")
     place = F.struct("doc", "version", "place")
     firsts = signed.groupBy("item").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(found, "item", "left")
     groups = firsts.groupBy(F.coalesce("component", "item").alias("group")).agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")

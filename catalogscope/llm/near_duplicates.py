@@ -1,9 +1,9 @@
 """Near-duplicate documents by bottom-k MinHash sketches and exact Jaccard similarity.
 
-One hash function orders all shingles at random, and a document's sketch is its k
+One hash function orders all shingles at random, and a document's sketch holds its
 smallest hashes. Documents with equal shingle sets are one item from the start.
-Inverted lists of the retained hashes give the pairs that overlap, the sketch of a
-pair's union estimates its similarity, and the full shingle sets decide.
+Inverted lists of retained hashes, four to a key, give the pairs that overlap, the
+sketch of a pair's union estimates its similarity, and the full shingle sets decide.
 """
 
 from __future__ import annotations
@@ -21,19 +21,53 @@ from catalogscope.llm.components import clusters, narrowed
 from catalogscope.llm.words import lower_ascii, mix, shingle_sets, slices, text_bytes, words
 from catalogscope.session import checkpoint_root
 
+#: Smallest hashes that estimate a pair's similarity.
 SKETCH = 64
-#: Counters that tell frequent hashes from rare ones. A shared counter only makes a hash seem more frequent, which changes the order of work and no result.
-COUNTERS = 1 << 22
+#: Smallest hashes from which keys are made, between half of this and all of it for larger sets.
+RETAINED = 1024
+#: Keys of each document and retained hashes in a key. At a similarity of 0.8, two documents share a key with probability 0.99997.
+KEYS, JOINED = 20, 4
+_ORDERS = mix(np.arange(1, KEYS * JOINED + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def _sets(docs: DataFrame, text: str, key: str, width: int, kept: int | None) -> DataFrame:
-    """Per row its key, set size, two fingerprints of the set, and the ``kept`` smallest hashes (None: all)."""
-    schema = docs.select(F.col(key).alias("doc")).schema.add("size", "long").add("print1", "long").add("print2", "long").add("hashes", ArrayType(LongType()))
+def _level(size: float) -> int:
+    """How often the range of hashes is halved so that about ``RETAINED`` of ``size`` lie in it."""
+    return max(0, math.ceil(math.log2(max(size, 1) / RETAINED)))
+
+
+def _keys(sets: list[np.ndarray], threshold: int) -> pa.ListArray:
+    """The keys of each sorted set of hashes.
+
+    Each key joins ``JOINED`` retained hashes, each the first in an order of its own.
+    Sets retain the hashes below a limit that their size gives. A size near the next
+    limit gives the keys of both, so that similar sets always have one in common.
+    """
+    retained, counts = [], []
+    for hashes in sets:
+        levels = {_level(len(hashes)), _level(len(hashes) * threshold / 100)} if len(hashes) else ()
+        retained += [hashes[: max(1, np.searchsorted(hashes, np.uint64((1 << 64 - level) - 1)))] for level in levels]
+        counts.append(len(levels) * KEYS)
+    keys = np.empty((len(retained), KEYS), dtype=np.uint64)
+    if retained:
+        flat = np.concatenate(retained)
+        first = np.append(0, np.cumsum([len(r) for r in retained]))[:-1]
+        for k in range(KEYS):
+            key = np.full(len(retained), k, dtype=np.uint64)
+            for order in _ORDERS[k * JOINED : (k + 1) * JOINED]:
+                key = mix(key + np.minimum.reduceat(flat * order, first))
+            keys[:, k] = key
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(keys.ravel().view(np.int64)))
+
+
+def _sketches(docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """Per row ``doc, version`` and ``size``, two fingerprints, the sketch and the keys of its shingle set."""
+    schema = docs.select("doc", "version").schema.add("size", "long").add("print1", "long").add("print2", "long")
+    schema = schema.add("sketch", ArrayType(LongType())).add("keys", ArrayType(LongType()))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text):
-                data, starts = text_bytes(part.column(text))
+            for part in slices(batch, "text"):
+                data, starts = text_bytes(part.column("text"))
                 sets = list(shingle_sets(*words(lower_ascii(data), starts), width))
                 size = np.array([len(s) for s in sets], dtype=np.int64)
                 flat = np.concatenate(sets)
@@ -42,45 +76,11 @@ def _sets(docs: DataFrame, text: str, key: str, width: int, kept: int | None) ->
                 for salt in (1, 2):
                     sums = np.append(np.uint64(0), np.cumsum(mix(flat + np.uint64(salt))))
                     prints.append(pa.array((sums[cuts[1:]] - sums[cuts[:-1]]).view(np.int64)))
-                if kept is not None:
-                    flat = np.concatenate([s[:kept] for s in sets])
-                    cuts = np.append(0, np.cumsum(np.minimum(size, kept)))
-                hashes = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(flat.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column(key), pa.array(size), *prints, hashes], schema.names)
+                cuts = np.append(0, np.cumsum(np.minimum(size, SKETCH)))
+                sketch = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate([s[:SKETCH] for s in sets]).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("version"), pa.array(size), *prints, sketch, _keys(sets, threshold)], schema.names)
 
-    return docs.select(key, text).mapInArrow(gather, schema)
-
-
-def _rarest(items: DataFrame, threshold: int) -> DataFrame:
-    """Postings ``key, item, size`` of each sketch's rarest hashes, enough of them that similar items share one.
-
-    Two sketches with at least m hashes in common share one of their rarest
-    len - m + 1 each, in any order that both follow. For small sets m is exact;
-    for full sketches it lies 4.7 standard deviations below the expected overlap
-    at the threshold.
-    """
-    p = threshold / 100
-    least = math.floor(SKETCH * p - 4.7 * math.sqrt(SKETCH * p * (1 - p)))
-    counts = items.select(F.explode("hashes").alias("hash")).groupBy(F.col("hash").bitwiseAND(COUNTERS - 1).alias("slot")).count().toArrow()
-    frequency = np.zeros(COUNTERS, dtype=np.int32)
-    frequency[counts["slot"].to_numpy()] = np.minimum(counts["count"].to_numpy(), 2**31 - 1)
-    shared = items.sparkSession.sparkContext.broadcast(frequency)
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 5000) for i in range(0, batch.num_rows, 5000)):
-                lists = part.column("hashes")
-                flat = lists.flatten().to_numpy()
-                length = np.diff(lists.offsets.to_numpy())
-                row = np.repeat(np.arange(len(length)), length)
-                order = np.lexsort((flat, shared.value[flat & (COUNTERS - 1)], row))
-                place = np.arange(len(flat)) - np.repeat(np.cumsum(length) - length, length)
-                overlap = np.minimum(np.ceil(length * p - 1e-9).astype(np.int64), least)
-                chosen = place < np.repeat(length - overlap + 1, length)
-                at = row[chosen]
-                yield pa.RecordBatch.from_arrays([pa.array(flat[order][chosen]), part.column("item").take(pa.array(at)), part.column("size").take(pa.array(at))], ["key", "item", "size"])
-
-    return items.select("item", "size", "hashes").mapInArrow(choose, "key long, item long, size long")
+    return docs.mapInArrow(gather, schema)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -94,34 +94,35 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80, text:
     repeated row gets its own, equal, result. A null key never names a component
     if another document of it has a key; a document without one is kept if alone.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    sets = _sets(docs, text, key, width, SKETCH).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    checkpoint_root(docs.sparkSession)
+    docs = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
+    sets = _sketches(docs, width, threshold).withColumn("row", F.monotonically_increasing_id()).checkpoint()
     prints = ["print1", "print2"]
     classes = sets.where("size > 0").groupBy(*prints).agg(F.min("row").alias("item"), F.min("doc").alias("lowest"))
-    items = sets.join(classes.select("item"), F.col("row") == F.col("item"), "left_semi").withColumnRenamed("row", "item").checkpoint()
+    items = sets.join(classes.select("item"), F.col("row") == F.col("item"), "left_semi").withColumnRenamed("row", "item")
 
-    def similar(pairs: DataFrame) -> DataFrame:
-        sketch = items.select(F.col("item"), "size", "hashes")
-        both = pairs.join(sketch.toDF("a", "size_a", "sketch_a"), "a").join(sketch.toDF("b", "size_b", "sketch_b"), "b")
+    def likely(pairs: DataFrame) -> DataFrame:
+        sketch = items.select("item", "sketch")
+        both = pairs.join(sketch.toDF("a", "sketch_a"), "a").join(sketch.toDF("b", "sketch_b"), "b")
         union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH)
         common = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
         margin = 5 * math.sqrt(threshold * (100 - threshold) / SKETCH)
-        likely = both.where(100 * common >= (threshold - margin) * F.size(union)).select("a", "b").checkpoint()
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("item")).distinct()
-        wanted = items.join(wanted, "item").select("item", "doc", *prints).checkpoint()
-        texts = narrowed(docs.select(F.col(key).alias("doc"), F.col(text).alias("text")), wanted, "doc")
-        full = _sets(texts, "text", "doc", width, None).join(wanted, ["doc", *prints]).dropDuplicates(["item"]).select("item", "size", "hashes")
-        both = likely.join(full.toDF("a", "size_a", "set_a"), "a").join(full.toDF("b", "size_b", "set_b"), "b")
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        return both.where(100 * shared >= threshold * (F.col("size_a") + F.col("size_b") - shared))
-
-    found = clusters(_rarest(items, threshold), threshold, similar)
+        return both.where(100 * common >= (threshold - margin) * F.size(union)).select("a", "b")
+
+    def texts(wanted: DataFrame) -> DataFrame:
+        wanted = items.join(wanted, "item").select("item", "doc", "version").checkpoint()
+        return narrowed(docs, wanted, "version").join(wanted, ["doc", "version"]).select("item", "text").dropDuplicates(["item"])
+
+    def shingled(column: pa.ChunkedArray) -> list[np.ndarray]:
+        data, starts = text_bytes(column)
+        return list(shingle_sets(*words(lower_ascii(data), starts), width))
+
+    found = clusters(items.select(F.explode("keys").alias("key"), "item", "size"), threshold, texts, shingled, likely)
     named = classes.join(found.withColumnRenamed("node", "item"), "item", "left").withColumn("component", F.coalesce("component", "item"))
     lowest = named.groupBy("component").agg(F.min("lowest").alias("component_id"))
     named = named.join(lowest, "component").select(*prints, "component_id")
     return (
-        sets.drop("hashes")
+        sets.select("doc", "size", *prints)
         .join(named, prints, "left")
         .select(
             F.col("doc").alias(key),
