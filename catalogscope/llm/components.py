@@ -17,6 +17,8 @@ Sets = Callable[[pa.ChunkedArray], list[np.ndarray]]
 
 #: Sum of the sizes of the items that one task compares with others.
 BLOCK = 1 << 18
+#: Cells of a matrix in which a task counts shared hashes.
+CELLS = 1 << 22
 #: Hash values that ``narrowed`` broadcasts at most.
 TAGS = 1 << 20
 
@@ -70,6 +72,24 @@ def _alike(pairs: DataFrame, threshold: int, sets: Sets) -> DataFrame:
     return pairs.mapInArrow(compare, "a long, b long")
 
 
+def _overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each of some sets shares with each of the others, as products of 0-1 matrices of bounded width."""
+    sides = [(np.concatenate(x), np.repeat(np.arange(len(x)), [len(s) for s in x])) for x in (some, others)]
+    shared = np.intersect1d(*(flat for flat, _ in sides))
+    common = np.zeros((len(some), len(others)), dtype=np.float32)
+    width = max(1, CELLS // max(len(some), len(others)))
+    for at in range(0, len(shared), width):
+        columns = shared[at : at + width]
+        factors = []
+        for (flat, row), x in zip(sides, (some, others), strict=True):
+            place = np.minimum(np.searchsorted(columns, flat), len(columns) - 1)
+            hit = columns[place] == flat
+            factors.append(np.zeros((len(x), len(columns)), dtype=np.float32))
+            factors[-1][row[hit], place[hit]] = 1
+        common += factors[0] @ factors[1].T
+    return common.astype(np.int64)
+
+
 def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
     """Links ``a, b`` between the asking and the other items of each block, one for each item and class that it is similar to."""
 
@@ -77,23 +97,21 @@ def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
         asks = table["asks"].to_numpy()
         item, size, kind = (table[c].to_numpy() for c in ("item", "size", "class"))
         found = sets(table["text"])
-        others = np.flatnonzero(~asks)
-        count = np.array([len(found[i]) for i in others], dtype=np.int64)
-        flat, owner = np.concatenate([found[i] for i in others] or [np.zeros(0, np.uint64)]), np.repeat(np.arange(len(others)), count)
-        order = np.argsort(flat)
-        flat, owner = flat[order], owner[order]
+        count = np.array([len(s) for s in found], dtype=np.int64)
+        others, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
         links = []
-        for i in np.flatnonzero(asks):
-            first, end = np.searchsorted(flat, found[i]), np.searchsorted(flat, found[i], side="right")
-            length = end - first
-            common = np.bincount(owner[np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())], minlength=len(others))
-            near = 100 * np.minimum(size[others], size[i]) >= threshold * np.maximum(size[others], size[i])
-            hits = others[near & (kind[others] != kind[i]) & (100 * common >= threshold * (len(found[i]) + count - common))]
-            links += [(item[i], item[j]) for j in hits[np.unique(kind[hits], return_index=True)[1]]]
+        for part in (asking[i : i + 256] for i in range(0, len(asking) if len(others) else 0, 256)):
+            for i, common in zip(part, _overlaps([found[i] for i in part], [found[j] for j in others]), strict=True):
+                near = 100 * np.minimum(size[others], size[i]) >= threshold * np.maximum(size[others], size[i])
+                hits = others[near & (kind[others] != kind[i]) & (100 * common >= threshold * (count[i] + count[others] - common))]
+                links += [(item[i], item[j]) for j in hits[np.unique(kind[hits], return_index=True)[1]]]
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return blocks.groupBy("hub", "ask_part", "other_part").applyInArrow(compare, "a long, b long")
+    # blocks hold little data for their work: with a stated number of partitions, adaptive execution doesn't merge them
+    key = ["hub", "ask_part", "other_part"]
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(partitions, *key).groupBy(*key).applyInArrow(compare, "a long, b long")
 
 
 def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], DataFrame], sets: Sets, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
