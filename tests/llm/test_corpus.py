@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from catalogscope.llm import components
 from catalogscope.llm.components import connected_components
 from catalogscope.llm.contamination import find_contamination
 from catalogscope.llm.html_text import extract_text, render
@@ -69,8 +70,11 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, model):
 
 
 @pytest.mark.parametrize("width", [2, 5])
-def test_near_duplicates_equal_brute_force(spark, width):
-    texts = [*ODD, *made_texts(250), "one", None]
+def test_near_duplicates_equal_brute_force(spark, width, monkeypatch):
+    monkeypatch.setattr(components, "BLOCK", 3000)  # so that a group takes several blocks
+    rnd, base = random.Random(2), made_texts(1, seed=11)[0].split(" ") * 2
+    variants = [" ".join(f"changed{rnd.random()}" if rnd.random() < 0.04 else w for w in base) for _ in range(80)]
+    texts = [*ODD, *made_texts(250), "one", None, *variants]
     sets = [shingles(t, width) for t in texts]
     root = list(range(len(texts)))
     for a in range(len(texts)):
