@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,32 @@ def conform(df: DataFrame, table: str, schema: T.StructType | None = None) -> Da
     return df.select(*cols)
 
 
+def conform_files(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read ``table`` like :func:`conform`, after checking the columns of every file of it.
+
+    Spark takes a table's columns from one file and reads a column that another
+    file lacks as NULL. Here a column that is missing from any file, or that files
+    store as different types, raises :class:`CatalogSchemaError`. Spark reads each
+    footer in a small job, several at a time.
+    """
+    df = spark.read.parquet(path)
+    files = df.inputFiles()
+    if len(files) > 1:
+        stored = {f.name: f.dataType for f in df.schema.fields}
+
+        def check(file: str) -> None:
+            part = spark.read.parquet(unquote(file))
+            conform(part, table)
+            for field in TABLES[table].fields:
+                have = part.schema[field.name].dataType
+                if have != stored.get(field.name, have):
+                    raise CatalogSchemaError(table, field.name, f"stored as {have.simpleString()} and as {stored[field.name].simpleString()}")
+
+        with ThreadPoolExecutor(16) as pool:
+            list(pool.map(check, files))
+    return conform(df, table)
+
+
 def table_path(root: str, table: str) -> str:
     """Location of one table in a catalog export: ``<root>/<table>.parquet``."""
     return os.path.join(root, f"{table}.parquet")

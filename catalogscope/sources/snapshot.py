@@ -1,6 +1,6 @@
 """Catalog snapshot ingest: the nine exports, checked and stored as one consistent version.
 
-Every table is checked against its declared schema before anything is
+Every file of every table is checked against the declared schema before anything is
 written, so a bad export stops the job with an error naming the table and
 column and no partial snapshot appears. The tables are then copied unchanged
 (repeats, NULLs, late rows and dangling references included) into a new
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogscope.plans.sinks import is_complete
-from catalogscope.sources.catalog import Catalog, conform, table_path
+from catalogscope.sources.catalog import Catalog, conform_files, table_path
 from catalogscope.sources.schemas import TABLES
 
 VERSIONS = "versions"
@@ -39,7 +39,7 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 def ingest_snapshot(spark: SparkSession, export_dir: str, snapshot_root: str) -> DataFrame:
     """Check, copy and publish the nine tables of ``export_dir``; return per-table row counts."""
-    checked = {name: conform(spark.read.parquet(table_path(export_dir, name)), name) for name in TABLES}
+    checked = {name: conform_files(spark, table_path(export_dir, name), name) for name in TABLES}
     version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:8]}"
     target = os.path.join(snapshot_root, VERSIONS, version)
     for name, df in checked.items():
