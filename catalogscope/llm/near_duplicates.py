@@ -28,6 +28,8 @@ RETAINED = 1024
 #: Keys of each document and retained hashes in a key. At a similarity of 0.8, two documents share a key with probability 0.99997.
 KEYS, JOINED = 20, 4
 _ORDERS = mix(np.arange(1, KEYS * JOINED + 1, dtype=np.uint64)) | np.uint64(1)
+#: Flipped in each hash of a sketch, so that Spark sorts the signed values in the order of the hashes.
+_TOP_BIT = np.uint64(1 << 63)
 
 
 def _level(size: float) -> int:
@@ -77,7 +79,7 @@ def _sketches(docs: DataFrame, width: int, threshold: int) -> DataFrame:
                     sums = np.append(np.uint64(0), np.cumsum(mix(flat + np.uint64(salt))))
                     prints.append(pa.array((sums[cuts[1:]] - sums[cuts[:-1]]).view(np.int64)))
                 cuts = np.append(0, np.cumsum(np.minimum(size, SKETCH)))
-                sketch = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate([s[:SKETCH] for s in sets]).view(np.int64)))
+                sketch = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array((np.concatenate([s[:SKETCH] for s in sets]) ^ _TOP_BIT).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([part.column("doc"), part.column("version"), pa.array(size), *prints, sketch, _keys(sets, threshold)], schema.names)
 
     return docs.mapInArrow(gather, schema)

@@ -86,6 +86,17 @@ def test_near_duplicates_equal_brute_force(spark, width, monkeypatch):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(sets[i]), root[i], root[i] == i) for i in range(len(texts))}
 
 
+def test_shortened_copies_stay_linked(spark):
+    rnd = random.Random(6)
+    pairs = []
+    for i in range(600):
+        size = rnd.randint(80, 140)
+        words = [f"w{i}x{rnd.random()}" for _ in range(size + 4)]
+        pairs += [" ".join(words), " ".join(words[: -(-size * 80 // 100) + 4])]
+    got = {r.doc_id: r.component_id for r in near_duplicates(frame(spark, pairs)).collect()}
+    assert got == {i: i - i % 2 for i in range(len(pairs))}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 50)] + [(7, 7)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
