@@ -91,25 +91,32 @@ def _overlaps(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
 
 
 def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
-    """Links ``a, b`` between the asking and the other items of each block, one for each item and class that it is similar to."""
+    """Links ``a, b`` between the asking and the answering items around each hub of a block, one for each item and class that it is similar to."""
 
     def compare(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        item, size, kind = (table[c].to_numpy() for c in ("item", "size", "class"))
+        table = table.sort_by("hub")
+        hub, item, size, kind, asks, answers = (table[c].to_numpy() for c in ("hub", "item", "size", "class", "asks", "answers"))
         found = sets(table["text"])
         count = np.array([len(s) for s in found], dtype=np.int64)
-        others, asking = np.flatnonzero(~asks), np.flatnonzero(asks)
         links = []
-        for part in (asking[i : i + 256] for i in range(0, len(asking) if len(others) else 0, 256)):
-            for i, common in zip(part, _overlaps([found[i] for i in part], [found[j] for j in others]), strict=True):
-                near = 100 * np.minimum(size[others], size[i]) >= threshold * np.maximum(size[others], size[i])
-                hits = others[near & (kind[others] != kind[i]) & (100 * common >= threshold * (count[i] + count[others] - common))]
-                links += [(item[i], item[j]) for j in hits[np.unique(kind[hits], return_index=True)[1]]]
+        cuts = np.flatnonzero(np.append(True, hub[1:] != hub[:-1])).tolist()
+        for first, last in zip(cuts, [*cuts[1:], len(hub)], strict=True):
+            others, asking = first + np.flatnonzero(answers[first:last]), first + np.flatnonzero(asks[first:last])
+            for part in (asking[i : i + 256] for i in range(0, len(asking) if len(others) else 0, 256)):
+                near = 100 * np.minimum(size[others], size[part, None]) >= threshold * np.maximum(size[others], size[part, None])
+                near &= kind[others] != kind[part, None]
+                if not near.any():
+                    continue
+                common = _overlaps([found[i] for i in part], [found[j] for j in others])
+                near &= 100 * common >= threshold * (count[part, None] + count[others] - common)
+                for i in np.flatnonzero(near.any(axis=1)).tolist():
+                    hits = others[near[i]]
+                    links += [(item[part[i]], item[j]) for j in hits[np.unique(kind[hits], return_index=True)[1]]]
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     # blocks hold little data for their work: with a stated number of partitions, adaptive execution doesn't merge them
-    key = ["hub", "ask_part", "other_part"]
+    key = ["block", "ask_part", "other_part"]
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return blocks.repartition(partitions, *key).groupBy(*key).applyInArrow(compare, "a long, b long")
 
@@ -129,24 +136,29 @@ def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], D
     Returns ``node, component`` for the items with a link.
     """
     hub = F.min(F.struct(F.xxhash64("item"), F.col("item").alias("hub"), F.col("size").alias("hub_size"))).alias("hub")
-    lists = postings.groupBy("key").agg(hub, F.min("item").alias("low"), F.max("item").alias("high")).where("low < high").select("key", "hub.hub", "hub.hub_size")
-    around = postings.join(lists, "key").select("hub", "hub_size", "item", "size").distinct().checkpoint()
+    lists = postings.groupBy("key").agg(hub, F.min("item").alias("low"), F.max("item").alias("high"), (F.count("*") > 2).alias("more")).where("low < high").select("key", "hub.hub", "hub.hub_size", "more")
+    around = postings.join(lists, "key").groupBy("hub", "hub_size", "item", "size").agg(F.max("more").alias("more")).checkpoint()
     pairs = around.where(f"item <> hub and 100 * least(size, hub_size) >= {threshold} * greatest(size, hub_size)")
     pairs = likely(pairs.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()).checkpoint()
     found = texts(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct())
     links = _alike(pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b"), threshold, sets).checkpoint()
     components = connected_components(links).checkpoint()
 
-    classed = around.join(components.withColumnRenamed("node", "item"), "item", "left").select("hub", "item", "size", F.coalesce("component", "item").alias("class"))
+    # where a key has only its hub and one item, no others are left to compare
+    classed = around.where("more").join(components.withColumnRenamed("node", "item"), "item", "left").select("hub", "item", "size", F.coalesce("component", "item").alias("class"))
     other = F.when(F.col("item") != F.col("hub"), F.col("class"))
     mixed = classed.groupBy("hub").agg(F.min(other).alias("low"), F.max(other).alias("high"), F.max(F.when(F.col("item") == F.col("hub"), F.col("class"))).alias("main")).where("low < high")
     members = classed.where("item <> hub").join(mixed.select("hub", "main"), "hub").withColumn("asks", F.expr("class <> main")).drop("main").checkpoint()
     parts = members.groupBy("hub").agg(F.ceil(F.sum(F.when(F.col("asks"), F.col("size"))) / BLOCK).alias("ask_parts"), F.ceil(F.sum("size") / BLOCK).alias("other_parts"))
     members = members.join(parts, "hub")
+    # hubs with few items around them share blocks, in which each item has one row
+    shared = max(int(links.sparkSession.conf.get("spark.sql.shuffle.partitions")), (members.agg(F.sum("size")).first()[0] or 0) // BLOCK)
+    few = members.where("other_parts = 1").selectExpr(f"pmod(xxhash64(hub), {shared}L) as block", "hub", "item", "size", "class", "asks", "true as answers", "0L as ask_part", "0L as other_part")
+    many = members.where("other_parts > 1")
     own, every = "pmod(xxhash64(item), {0}s) as {0}", "explode(sequence(0L, {0}s - 1)) as {0}"
-    columns = ["hub", "item", "size", "class"]
-    asking = members.where("asks").selectExpr(*columns, "true as asks", own.format("ask_part"), every.format("other_part"))
-    others = members.selectExpr(*columns, "false as asks", every.format("ask_part"), own.format("other_part")).select(*asking.columns)
-    blocks = asking.unionAll(others).join(texts(members.select("item").distinct()), "item")
+    columns = ["hub as block", "hub", "item", "size", "class"]
+    asking = many.where("asks").selectExpr(*columns, "true as asks", "false as answers", own.format("ask_part"), every.format("other_part"))
+    others = many.selectExpr(*columns, "false as asks", "true as answers", every.format("ask_part"), own.format("other_part")).select(*asking.columns)
+    blocks = few.unionAll(asking).unionAll(others).join(texts(members.select("item").distinct()), "item")
     more = _across(blocks, threshold, sets).checkpoint()
     return connected_components(links.unionAll(more)) if not more.isEmpty() else components

@@ -1,7 +1,7 @@
 """Near-duplicate lines of a corpus, of which one stays.
 
 Equal lines are one item. Of each other line all character shingles are MinHashed,
-and every two MinHash values form a band's key. Lines that share a key are compared
+and every four MinHash values form a band's key. Lines that share a key are compared
 by the Jaccard similarity of their shingles; what is similar is joined by
 distributed union-find, and only the first line of each component stays in its document.
 """
@@ -20,24 +20,47 @@ from catalogscope.llm.components import clusters, narrowed
 from catalogscope.llm.words import Substrings, distinct, mix, slices, span_hashes, spans_of, text_bytes, word_mask
 from catalogscope.session import checkpoint_root
 
-#: UTF-8 bytes of a character shingle.
-SHINGLE = 16
-#: Bands of two MinHash values each. At a similarity of 0.8, two lines share a band's key with probability 0.64, and at least one of five with 0.994.
-BANDS = 5
-_ORDERS = mix(np.arange(1, 2 * BANDS + 1, dtype=np.uint64)) | np.uint64(1)
+#: Characters of a shingle. One changed character changes as many shingles, so longer ones would tell short lines apart.
+SHINGLE = 5
+#: Bands, and MinHash values in each. At a similarity of 0.8, two lines share a band's key with probability 0.41, and at least one of twenty with 0.99997.
+BANDS, JOINED = 20, 4
+#: Shingles that are MinHashed together, few enough for a processor's cache.
+TILE = 1 << 16
+_ORDERS = (mix(np.arange(1, BANDS * JOINED + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def _shingles(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of the spans, and where each span's start; a shorter span is one shingle."""
-    last = np.maximum(begin + 1, end - SHINGLE + 1)
-    count = last - begin
+    edges = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # where characters start
+    begin, end = np.searchsorted(edges, begin), np.searchsorted(edges, end)
+    count = np.maximum(1, end - begin - SHINGLE + 1)
     first = np.cumsum(count) - count
     at = np.repeat(begin - first, count) + np.arange(count.sum())
-    return Substrings(data).hashes(at, np.minimum(at + SHINGLE, np.repeat(end, count))), np.append(first, count.sum())
+    return Substrings(data).hashes(edges[at], edges[np.minimum(at + SHINGLE, np.repeat(end, count))]), np.append(first, count.sum())
+
+
+def _band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The keys of each line, one row for each, from its shingles' hashes."""
+    low = np.empty((BANDS, JOINED, len(first) - 1), dtype=np.uint32)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    at = 0
+    while at < len(first) - 1:
+        stop = max(at + 1, int(np.searchsorted(first, first[at] + TILE, side="right")) - 1)
+        tile, starts = short[first[at] : first[stop]], first[at:stop] - first[at]
+        for i, order in enumerate(_ORDERS):
+            low[i // JOINED, i % JOINED, at:stop] = np.minimum.reduceat(tile * order, starts)
+        at = stop
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(first) - 1, axis=1)
+    for i in range(JOINED):
+        keys = mix(keys + low[:, i])
+    return keys.T
 
 
 def _lines(docs: DataFrame, text: str, key: str, signed: bool) -> DataFrame:
-    """Each line with a word as ``item``, its hash: with its document, place, length and band keys, or with its text."""
+    """Each line with a word as ``item``, its hash: with its document, place, characters and band keys, or with its text.
+
+    Of equal lines that are read together, only one has keys.
+    """
     docs = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     schema = docs.select("doc", "version").schema.add("place", LongType()).add("item", LongType()).add("size", LongType()).add("keys", ArrayType(LongType()))
     if not signed:
@@ -59,14 +82,14 @@ def _lines(docs: DataFrame, text: str, key: str, signed: bool) -> DataFrame:
                     continue
                 row = np.searchsorted(starts, begin, side="right") - 1
                 feeds_before = np.append(0, np.cumsum(feeds))
-                hashes, first = _shingles(data, begin, end)
-                keys = np.empty((len(begin), BANDS), dtype=np.uint64)
-                for band in range(BANDS if len(begin) else 0):
-                    low = [np.minimum.reduceat(hashes * order, first[:-1]) for order in _ORDERS[2 * band : 2 * band + 2]]
-                    keys[:, band] = mix(low[0] + mix(low[1] + np.uint64(band)))
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(begin) + 1) * BANDS, pa.int32()), pa.array(keys.ravel().view(np.int64)))
+                once = np.sort(np.unique(items.to_numpy(), return_index=True)[1])
+                keys = _band_keys(*_shingles(data, begin[once], end[once]))
+                count = np.zeros(len(begin) + 1, dtype=np.int32)
+                count[once + 1] = BANDS
+                lists = pa.ListArray.from_arrays(pa.array(np.cumsum(count, dtype=np.int32)), pa.array(keys.ravel().view(np.int64)))
+                characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
                 place = feeds_before[begin] - feeds_before[starts[row]]
-                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(row)), part.column("version").take(pa.array(row)), pa.array(place), items, pa.array(end - begin), lists], schema.names)
+                yield pa.RecordBatch.from_arrays([part.column("doc").take(pa.array(row)), part.column("version").take(pa.array(row)), pa.array(place), items, pa.array(characters[end] - characters[begin]), lists], schema.names)
 
     return docs.mapInArrow(split, schema)
 
@@ -83,7 +106,7 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
 
     The first line is the one in the document with the smallest key, and there the
     highest. Lines are near-duplicates if they are equal, or if their lengths and their sets of
-    16-byte character shingles both agree to at least ``threshold`` percent (the shorter
+    5-character shingles both agree to at least ``threshold`` percent (the shorter
     of the longer, and the Jaccard similarity); chains of such lines are one group.
     Lines without a word always stay.
     Null texts stay null and other columns pass through (a column
@@ -93,7 +116,8 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
     checkpoint_root(docs.sparkSession)
     docs = docs.drop("n_lines_removed")
     signed = _lines(docs, text, key, signed=True).checkpoint()
-    postings = signed.select(F.explode("keys").alias("key"), "item", "size")
+    # dealt out once, for both the grouping by key and the join with its result
+    postings = signed.select(F.explode("keys").alias("key"), "item", "size").repartition("key")
 
     def texts(wanted: DataFrame) -> DataFrame:
         return narrowed(_lines(docs, text, key, signed=False), wanted.checkpoint(), "item").dropDuplicates(["item"]).checkpoint()

@@ -134,6 +134,25 @@ def test_lines_keep_their_first_occurrence(spark):
     assert [rows[i].n_lines_removed for i in range(6)] == [0, 1, 1, 0, 0, 0]
 
 
+def test_lines_with_a_changed_word_equal_brute_force(spark):
+    rnd, lines = random.Random(9), []
+    for text in made_texts(500, seed=12):
+        line = text[: rnd.randint(40, 150)].replace("a", "ä")
+        words = line.split(" ")
+        words[len(words) // 2] = rnd.choice(["new", "other", "changed"])
+        lines += [line, " ".join(words)]
+    sets = [{line[i : i + 5] for i in range(max(1, len(line) - 4))} for line in lines]
+    root = list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            alike = 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and 100 * min(len(lines[a]), len(lines[b])) >= 80 * max(len(lines[a]), len(lines[b]))
+            if root[a] != root[b] and (alike or lines[a] == lines[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    got = {r.doc_id for r in deduplicate_lines(frame(spark, lines)).where("n_lines_removed = 1").collect()}
+    assert got == {i for i in range(len(lines)) if root[i] != i} and len(got) > 200
+
+
 def test_licences_in_other_spelling(spark):
     known = known_licences(spark)
     mit = known.where("licence_id = 'MIT' and length(text) > 500").first().text
