@@ -31,8 +31,11 @@ EQUIVALENT = {"licence": "license", "organisation": "organization", "acknowledge
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, copyright lines and punctuation dropped, equivalent spellings made one; lines stay apart."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©|\d{4})|\(c\)|©)[^\n]*$", "")
+    """Lower case, copyright lines and punctuation dropped, equivalent spellings made one; lines stay apart.
+
+    "(c) You must" and "(c) under" begin paragraphs of the Apache and Mozilla licences, not copyright lines.
+    """
+    out = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n(©]*(?:copyright\s*(?:\(c\)|©|\d{4}|\[yyyy\])|\(c\)(?!\s+(?:you|under)\b)|©)[^\n]*$", "")
     out = F.regexp_replace(out, r"[^\p{L}\p{N}\n]+", " ")
     for spelling, usual in EQUIVALENT.items():
         out = F.replace(out, F.lit(spelling), F.lit(usual))
@@ -44,9 +47,16 @@ def _whole(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The licences that come with the library: ``licence_id, text``."""
+    """The licences that come with the library: ``licence_id, text``.
+
+    Of a text with an appendix on how to apply it, the part without that is a text too.
+    """
     rows = [(name, text) for name, texts in NOTICES.items() for text in texts]
-    rows += [(f.name.removesuffix(".txt"), f.read_text(encoding="utf-8")) for f in files("catalogscope.llm").joinpath("licence_texts").iterdir() if f.name.endswith(".txt")]
+    for f in files("catalogscope.llm").joinpath("licence_texts").iterdir():
+        if f.name.endswith(".txt"):
+            text = f.read_text(encoding="utf-8")
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            rows += [(f.name.removesuffix(".txt"), part) for part in {text, terms, terms + end}]
     return spark.createDataFrame(sorted(rows), "licence_id string, text string")
 
 

@@ -160,6 +160,16 @@ def test_licences_in_other_spelling(spark):
     assert {tuple(r) for r in scan_licences(frame(spark, texts), known).collect()} == {(0, None, "MIT"), (1, 2, "Apache-2.0")}
 
 
+def test_long_licences_are_known_as_a_whole(spark):
+    known = known_licences(spark)
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    full = [max((r.text for r in known.where(f"licence_id = '{name}'").collect()), key=len) for name in names]
+    unwrapped = [*(re.sub(r"(?<=\S)\n[ \t]*(?=\S)", " ", text.partition("   APPENDIX")[0]) for text in (full[0], full[3])), full[0].replace("[yyyy] [name of copyright owner]", "2021 Made Up Ltd.")]
+    found = scan_licences(frame(spark, [*full, *unwrapped]), known).where("line_no is null").collect()
+    assert all(len(text) > 5000 for text in full)
+    assert {tuple(r) for r in found} == {(i, None, name) for i, name in enumerate([*names, "Apache-2.0", "MPL-2.0", "Apache-2.0"])}
+
+
 def test_pages_are_laid_out(spark):
     html = "<title>t</title><p>a<p>b &amp; c<ol><li>x<li>y</ol><table><tr><th>Name<th>Age<tr><td>Barbara<td>45</table><div style='display:none'>no</div><pre>k\n  v</pre>"
     assert render(html) == "a\n\nb & c\n\n1. x\n2. y\n\nName     Age\nBarbara  45\n\nk\n  v"
