@@ -26,6 +26,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that browsers don't show.
 UNSEEN = frozenset("head script style template noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+#: Elements that can stand in a head; anything else ends it.
+IN_HEAD = frozenset("head html base basefont bgsound link meta title noscript noframes style script template".split())
 #: Elements that start a new line, and those that also keep a blank line around them.
 BLOCK = frozenset("address article aside body caption center dd details dialog div dt fieldset figcaption footer form header html legend li main menu nav ol option optgroup section summary table tbody tfoot thead tr ul".split())
 SPACED = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 hr p pre".split())
@@ -77,15 +79,20 @@ def parse(html: str) -> _Node:
             elif stack[i].tag in limits:
                 return
 
+    def add(text: str) -> None:
+        text = unescape(text) if "&" in text else text
+        if stack[-1].tag == "head" and _SPACES.sub("", text):
+            stack.pop()
+        stack[-1].children.append(text)
+
     open_tags: dict[str, int] = {}
     while at < size:
         token = _TOKEN.search(html, at)
         if token is None:
-            stack[-1].children.append(unescape(html[at:]))
+            add(html[at:])
             break
         if token.start() > at:
-            text = html[at : token.start()]
-            stack[-1].children.append(unescape(text) if "&" in text else text)
+            add(html[at : token.start()])
         at = token.end()
         closing, tag, attributes = token.groups()
         if tag is None:
@@ -101,6 +108,8 @@ def parse(html: str) -> _Node:
                     if stack[i].tag in limits:
                         break
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in _IMPLIED_END:
             end(*_IMPLIED_END[tag])
         if (tag in BLOCK or tag in SPACED) and open_tags.get("p"):

@@ -177,6 +177,11 @@ def test_pages_are_laid_out(spark):
     assert [r.text for r in extract_text(pages).orderBy("page_id").collect()] == [render(html), "", "deep"]
 
 
+@pytest.mark.parametrize("rest", ["<p>text", "text", " &#116;ext", "<!-- c --><img src=x>text", "<body>text", "</head>text"])
+def test_an_open_head_ends_before_the_text(rest):
+    assert render(f"<html><head>\n<title>t</title><meta charset=x><style>s</style><noscript><p>n</noscript>\n{rest}") == "text"
+
+
 def test_toxicity_ranks_held_out_documents(spark):
     rnd, texts = random.Random(1), made_texts(600, seed=4)
     toxic = [rnd.random() < 0.3 for _ in texts]
