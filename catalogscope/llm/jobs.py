@@ -11,6 +11,7 @@ from catalogscope.llm.html_text import extract_text
 from catalogscope.llm.licences import known_licences, scan_licences
 from catalogscope.llm.lines import deduplicate_lines
 from catalogscope.llm.near_duplicates import near_duplicates
+from catalogscope.llm.phrases import collocations
 from catalogscope.llm.pieces import decode_pieces, encode_pieces
 from catalogscope.llm.quality import BASE, STANDARD, quality_ledger, rejected
 from catalogscope.llm.token_counts import count_tokens
@@ -71,3 +72,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity per document, learned from the labels that aren't held out."""
     return score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations(_table(spark, data_dir, "documents"))
