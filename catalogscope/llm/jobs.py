@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogscope.llm.contamination import find_contamination
+from catalogscope.llm.divergence import source_divergence
 from catalogscope.llm.html_text import extract_text
 from catalogscope.llm.licences import known_licences, scan_licences
 from catalogscope.llm.lines import deduplicate_lines
@@ -77,3 +78,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2,000 strongest collocations of each language."""
     return collocations(_table(spark, data_dir, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that mark each of them."""
+    return source_divergence(_table(spark, data_dir, "documents"))
