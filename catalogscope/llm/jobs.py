@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalogscope.llm.contamination import find_contamination
 from catalogscope.llm.divergence import source_divergence
 from catalogscope.llm.html_text import extract_text
+from catalogscope.llm.language_model import held_out, score_texts
 from catalogscope.llm.licences import known_licences, scan_licences
 from catalogscope.llm.lines import deduplicate_lines
 from catalogscope.llm.near_duplicates import near_duplicates
@@ -83,3 +84,9 @@ def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language are from each other, and the terms that mark each of them."""
     return source_divergence(_table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a model of six sevenths of the documents finds each document."""
+    scores = score_texts(_table(spark, data_dir, "documents"), ~held_out("doc_id"))
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), *scores.columns[1:])
