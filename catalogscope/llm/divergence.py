@@ -129,6 +129,6 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, best: int = 50, text:
     # of equal values all stay until the terms are spelled out
     above = above.withColumn("place", F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))).where(F.col("place") <= best)
     above = above.select("lang", "source", "term", "value").checkpoint()
-    items = _spelled(docs, hash_filter(above.select("term"))).dropDuplicates(["term"])
+    items = _spelled(docs, hash_filter(above.select("term"), above.count())).dropDuplicates(["term"])
     above = above.join(items, "term").withColumns({"part": F.lit("term"), "rank": F.row_number().over(order)}).where(F.col("rank") <= best)
     return pairs.unionByName(above.drop("term")).select("lang", "source", "part", "item", "value", "rank")

@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,31 +59,30 @@ def _texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
     return docs.select(F.col(text).alias("text"), named.alias("lang"), F.xxhash64(named).alias("lang_hash"))
 
 
-def _counted(docs: DataFrame, longest: int, proposed: np.ndarray | None, before: np.ndarray | None) -> DataFrame:
+def _counted(docs: DataFrame, longest: int, proposed: Broadcast | None = None, before: Broadcast | None = None) -> DataFrame:
     """How often each phrase occurs, as ``phrase, n``, of those with both parts among the proposed, but not both among those before.
 
     The parts are the phrase without its last and without its first word. Single
     words have none and are counted when there is no ``before``. Without proposals, all phrases count.
     """
-    spark = docs.sparkSession
-    sets = spark.sparkContext.broadcast((proposed, before))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        proposed, before = sets.value
+        now, past = (known and known.value for known in (proposed, before))
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 phrases = _Phrases(part)
-                found, parts = [], {}
+                found = []
                 for k in range(longest + 1):
                     hashes, wanted = phrases.at(k)
-                    if k < 2 and before is not None:
-                        wanted = np.zeros(len(hashes), dtype=bool)
-                    for known in (proposed, before) if k > 1 else ():
-                        if known is not None:
-                            both = parts[id(known)][:-1] & parts[id(known)][1:]
-                            wanted = wanted & (both if known is proposed else ~both)
+                    if k < 2:
+                        wanted = wanted & (past is None)
+                    elif now is not None:
+                        wanted = wanted & in_now[:-1] & in_now[1:]
+                        if past is not None:
+                            wanted &= ~(in_past[:-1] & in_past[1:])
                     found.append(hashes[wanted])
-                    parts = {id(known): may_contain(known, hashes) for known in (proposed, before) if known is not None} if 0 < k < longest else {}
+                    if 0 < k < longest:
+                        in_now, in_past = (known is not None and may_contain(known, hashes) for known in (now, past))
                 distinct, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
@@ -120,14 +120,21 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, text:
     """
     checkpoint_root(docs.sparkSession)
     docs = _texts(docs, text, lang)
-    sample = docs.sample(SAMPLE_SHARE, seed=1)
-    proposed, before = hash_filter(_counted(sample, longest - 1, None, None).where(f"n >= {SAMPLE_SUPPORT}").select("phrase")), None
-    found = None
-    while before is None or not np.array_equal(proposed, before):
+    context = docs.sparkSession.sparkContext
+    proposals = _counted(docs.sample(SAMPLE_SHARE, seed=1), longest - 1).where(f"n >= {SAMPLE_SUPPORT}").select("phrase").checkpoint()
+    expected = proposals.count()
+    proposed, before, found = context.broadcast(hash_filter(proposals, expected)), None, None
+    while True:
         new = _counted(docs, longest, proposed, before).where(f"n >= {support}").checkpoint()
         found = new if found is None else found.unionAll(new)
-        before, proposed = proposed, proposed | hash_filter(new.select("phrase"))
-    spelled = _spelled(docs, longest, hash_filter(found.select("phrase")))
+        more = proposed.value | hash_filter(new.select("phrase"), expected)
+        if before is not None:
+            before.destroy()
+        if np.array_equal(more, proposed.value):
+            break
+        before, proposed = proposed, context.broadcast(more)
+    proposed.destroy()
+    spelled = _spelled(docs, longest, hash_filter(found.select("phrase"), found.count()))
     return found.join(spelled, "phrase").groupBy("phrase").agg(F.first("lang").alias("lang"), F.first("words").alias("words"), F.first("n").alias("n")).drop("phrase")
 
 
