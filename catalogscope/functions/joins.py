@@ -17,6 +17,22 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(size if isinstance(size, int) else size.toString())
 
 
+#: Different values of a hash that :func:`thinned_out` broadcasts at most, a few megabytes.
+HASH_VALUES = 1 << 20
+
+
+def thinned_out(rows: DataFrame, column: str, wanted: DataFrame, wanted_column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is no value of ``wanted_column``.
+
+    Only a short hash of the wanted values is broadcast, so the broadcast is bounded
+    however many there are. No wanted row is lost, and a join must still remove the
+    few others; what this spares is shuffling the rest.
+    """
+    short = F.xxhash64(F.col(column)).bitwiseAND(F.lit(HASH_VALUES - 1))
+    hashes = wanted.select(F.xxhash64(F.col(wanted_column)).bitwiseAND(F.lit(HASH_VALUES - 1)).alias("wanted_hash")).distinct()
+    return rows.join(F.broadcast(hashes), short == F.col("wanted_hash"), "left_semi")
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int) -> DataFrame:
     """Mark ``df`` for broadcast only if its estimated size is at most ``max_bytes``.
 

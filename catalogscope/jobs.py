@@ -14,6 +14,7 @@ through the functions of the same names in :mod:`catalogscope.plans`.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,11 @@ from catalogscope.plans import bi, usage
 from catalogscope.plans import flags as flag_plans
 from catalogscope.plans import stewardship as steward_plans
 from catalogscope.session import fresh_shared_dir
+from catalogscope.plans.sinks import write_report
 from catalogscope.plans.suite import run_report_suite
-from catalogscope.sources.catalog import read_catalog, table_path
+from catalogscope.sources.catalog import Catalog, read_catalog, table_path
 from catalogscope.sources.snapshot import ingest_snapshot, read_snapshot
+from catalogscope.staging import staged
 from catalogscope.streaming import incremental, reports
 
 # Reference date of the activity report: the day after the catalog's event span.
@@ -109,12 +112,22 @@ def daily_article_visits(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return usage.daily_article_visits(read_catalog(spark, catalog_dir))
 
 
+def _write_staged(spark: SparkSession, catalog_dir: str, report: Callable[[Catalog], DataFrame], only: set[str]) -> DataFrame:
+    """Write a report below the shared checkpoint folder, from inputs that are staged once and released afterwards."""
+    path = fresh_shared_dir(spark, report.__name__)
+    with staged(read_catalog(spark, catalog_dir), only) as cat:
+        write_report(report(cat), path)
+    return spark.read.parquet(path)
+
+
 def stewarded_objects(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    return steward_plans.stewarded_objects(read_catalog(spark, catalog_dir))
+    """Stewards of all objects, from one pass over the attribute bridge."""
+    return _write_staged(spark, catalog_dir, steward_plans.stewarded_objects, {"email_values", "marked_bridge"})
 
 
 def steward_coverage(spark: SparkSession, catalog_dir: str) -> DataFrame:
-    return steward_plans.steward_coverage(read_catalog(spark, catalog_dir))
+    """Live objects with and without a steward; both sides read the same staged live objects."""
+    return _write_staged(spark, catalog_dir, steward_plans.steward_coverage, {"email_values", "marked_bridge", "live_objects"})
 
 
 def steward_coverage_summary(spark: SparkSession, catalog_dir: str) -> DataFrame:

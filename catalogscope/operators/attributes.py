@@ -17,6 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogscope.functions.joins import HASH_VALUES, thinned_out
 from catalogscope.sources.catalog import Catalog
 from catalogscope.sources.schemas import KEY, VALUE_SLOTS
 
@@ -46,6 +47,55 @@ def bridge_of_field(cat: Catalog, field_name: str) -> DataFrame:
     return cat.bridge.join(field_ids_named(cat, field_name), "field_id", "left_semi")
 
 
+def role_rows(cat: Catalog, field_name: str) -> DataFrame:
+    """Keys and value pointers of every bridge row of the fields named ``field_name``.
+
+    In a staging scope the rows of the steward and deletion fields come from the
+    copy that one pass over the bridge has stored (:func:`marked_bridge`).
+    """
+    if cat.is_staged and field_name in (STEWARD_FIELD, DELETED_FIELD):
+        return marked_bridge(cat).where(F.col("role") == F.lit(field_name)).select(*KEY, "value_fp")
+    return bridge_of_field(cat, field_name).select(*KEY, "value_fp")
+
+
+def email_values(cat: Catalog) -> DataFrame:
+    """The text values that equal a user's email: their pointer with all columns of each such user.
+
+    Most texts are no email. A bounded broadcast of the emails' hashes removes them, however
+    long, in the scan, so only what may match is shuffled.
+    """
+    users = cat.users.where(F.col("email").isNotNull())
+    texts = cat.values.select("value_fp", "text_value").where(F.col("text_value").isNotNull())
+    texts = thinned_out(texts, "text_value", users, "email")
+    return cat.shared(
+        "email_values",
+        lambda: texts.join(users, texts["text_value"] == users["email"]).drop("text_value").distinct(),
+    )
+
+
+EMAIL_ROLE = "email"
+
+
+def marked_bridge(cat: Catalog) -> DataFrame:
+    """The bridge rows that stewardship needs, each with its ``role``: steward, deleted or email.
+
+    One pass over the bridge finds all of them, without a shuffle. A row that has two
+    roles comes twice. Some ``email`` rows may point to another value; a join with
+    :func:`email_values` drops these.
+    """
+
+    def mark() -> DataFrame:
+        names = cat.fields.where(F.col("field_name").isin(STEWARD_FIELD, DELETED_FIELD)).distinct()
+        rows = cat.bridge.select(*KEY, "field_id", "value_fp").join(F.broadcast(names), "field_id", "left")
+        short = F.xxhash64("value_fp").bitwiseAND(F.lit(HASH_VALUES - 1))
+        emails = email_values(cat).select(short.alias("email_hash")).distinct()
+        rows = rows.join(F.broadcast(emails), short == F.col("email_hash"), "left")
+        roles = F.array_compact(F.array("field_name", F.when(F.col("email_hash").isNotNull(), F.lit(EMAIL_ROLE))))
+        return rows.select(*KEY, "value_fp", F.explode(roles).alias("role"))
+
+    return cat.shared("marked_bridge", mark, partition_by="role")
+
+
 def _with_values(bridge_rows: DataFrame, cat: Catalog) -> DataFrame:
     values = cat.values.select("value_fp", *VALUE_SLOTS)
     return bridge_rows.join(values, "value_fp").select(*_ATTR_COLS)
@@ -94,17 +144,20 @@ def deletion_status(cat: Catalog) -> DataFrame:
     An object with both true and false has two rows; one with no ``deleted``
     attribute is absent, so it is neither live nor deleted.
     """
-    rows = bridge_of_field(cat, DELETED_FIELD).select(*KEY, "value_fp")
-    # The few values that deletion rows point to, found before the big join so
-    # that adaptive execution can broadcast them instead of shuffling the
-    # bridge on a handful of very hot pointers.
-    pointers = rows.select("value_fp").distinct()
-    values = (
-        cat.values.join(pointers, "value_fp", "left_semi")
-        .select("value_fp", F.col("boolean_value").alias("is_deleted"))
-        .distinct()
-    )
-    return rows.join(values, "value_fp").select(*KEY, "is_deleted").distinct()
+
+    def values() -> DataFrame:
+        pointers = role_rows(cat, DELETED_FIELD).select("value_fp").distinct()
+        found = cat.values.join(pointers, "value_fp", "left_semi")
+        return found.select("value_fp", F.col("boolean_value").alias("is_deleted")).distinct()
+
+    def status() -> DataFrame:
+        # Nearly all deletion rows share a handful of pointers, so what these stand
+        # for is looked up first. Counted to be few, they are broadcast, and the
+        # bridge isn't shuffled on them.
+        named = cat.broadcast_if_few("deletion_values", values)
+        return role_rows(cat, DELETED_FIELD).join(named, "value_fp").select(*KEY, "is_deleted").distinct()
+
+    return cat.shared("deletion_status", status)
 
 
 DELETION_STATUS_SQL = """
@@ -118,15 +171,20 @@ def live_keys(cat: Catalog, object_type_id: int | None = None) -> DataFrame:
     """Keys with at least one explicit ``deleted = false`` value (not distinct).
 
     Live needs an explicit false: a missing or empty deletion value is not
-    live, and true together with false is live. The false values are found
-    first and the bridge is semi-joined to them, so the one hot pointer shared
-    by almost every live object never becomes a shuffle key of its own.
+    live, and true together with false is live. The false values are looked
+    up first and, counted to be few, broadcast, so the one hot pointer shared by
+    almost every live object never becomes a shuffle key.
     Intended for semi-joins, which ignore repeats.
     """
+    if cat.is_staged:
+        live = deletion_status(cat).where(F.col("is_deleted") == F.lit(False)).select(*KEY)
+        return live if object_type_id is None else live.where(F.col("object_type_id") == F.lit(object_type_id))
     rows = bridge_of_field(cat, DELETED_FIELD)
     if object_type_id is not None:
         rows = rows.where(F.col("object_type_id") == F.lit(object_type_id))
-    false_values = cat.values.where(F.col("boolean_value") == F.lit(False)).select("value_fp")
+    false_values = cat.broadcast_if_few(
+        "false_values", lambda: cat.values.where(F.col("boolean_value") == F.lit(False)).select("value_fp").distinct()
+    )
     return rows.join(false_values, "value_fp", "left_semi").select(*KEY)
 
 
@@ -135,14 +193,17 @@ def live_objects(cat: Catalog, object_type_id: int | None = None) -> DataFrame:
 
     Objects of types missing from ``object_types`` are included; NULL URLs are kept.
     """
-    objects = cat.objects
-    if object_type_id is not None:
-        objects = objects.where(F.col("object_type_id") == F.lit(object_type_id))
-    return (
-        objects.join(live_keys(cat, object_type_id), KEY, "left_semi")
-        .select(*KEY, "object_url")
-        .distinct()
-    )
+
+    def live() -> DataFrame:
+        return cat.objects.join(live_keys(cat), KEY, "left_semi").select(*KEY, "object_url").distinct()
+
+    if object_type_id is None:
+        return cat.shared("live_objects", live)
+    of_type = F.col("object_type_id") == F.lit(object_type_id)
+    if cat.is_staged:
+        return live_objects(cat).where(of_type)
+    objects = cat.objects.where(of_type)
+    return objects.join(live_keys(cat, object_type_id), KEY, "left_semi").select(*KEY, "object_url").distinct()
 
 
 LIVE_KEYS_CTE = """
@@ -181,7 +242,7 @@ def types_using_field(cat: Catalog, field_name: str = STEWARD_FIELD) -> DataFram
     The row counts even on a deleted or missing object, with a dangling
     pointer, or for a type absent from ``object_types``.
     """
-    return bridge_of_field(cat, field_name).select("object_type_id").distinct()
+    return role_rows(cat, field_name).select("object_type_id").distinct()
 
 
 TYPES_USING_FIELD_SQL = """

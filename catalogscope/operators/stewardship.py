@@ -10,9 +10,10 @@ Plan shape, used by every operator here:
 1. ``steward_links``: objects joined to their steward bridge rows and the
    referenced key, reduced to distinct (object, URL, reference) links.
 2. ``resolve_references``: the distinct referenced keys only are resolved to
-   users (bridge rows of those keys, their text values, users by email).
-   The second hop reads the whole bridge, so it runs once per referenced
-   key rather than once per stewarded object.
+   users (bridge rows of those keys that point to a user's email). The second
+   hop reads the whole bridge, so it runs once per referenced key rather than
+   once per stewarded object. In a staging scope one pass over the bridge has
+   marked the rows of every step (:func:`~catalogscope.operators.attributes.marked_bridge`).
 3. The links are joined back to the resolved users on the referenced key.
    A group stewarding a large share of all objects makes that key hot;
    adaptive execution splits the skewed partition of the links side.
@@ -23,7 +24,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogscope.operators.attributes import STEWARD_FIELD, bridge_of_field, live_keys, live_objects, types_using_field
+from catalogscope.operators.attributes import (
+    EMAIL_ROLE,
+    STEWARD_FIELD,
+    email_values,
+    live_keys,
+    live_objects,
+    marked_bridge,
+    role_rows,
+    types_using_field,
+)
 from catalogscope.sources.catalog import Catalog
 from catalogscope.sources.schemas import KEY
 
@@ -37,19 +47,37 @@ def steward_links(cat: Catalog, field_name: str = STEWARD_FIELD) -> DataFrame:
     Only objects present in ``catalog_objects`` are linked; a reference with
     a NULL part matches nothing.
     """
-    refs = bridge_of_field(cat, field_name).select(*KEY, "value_fp")
+    refs = role_rows(cat, field_name)
     values = cat.values.select(
         "value_fp",
         F.col("object_type_uuid_value").alias("ref_uuid"),
         F.col("object_type_id_value").alias("ref_type_id"),
     ).where(F.col("ref_uuid").isNotNull() & F.col("ref_type_id").isNotNull())
-    targets = refs.join(values, "value_fp").select(*KEY, *REF)
-    return (
-        cat.objects.select(*KEY, "object_url")
-        .join(targets, KEY)
-        .select(*KEY, "object_url", *REF)
-        .distinct()
-    )
+
+    def links() -> DataFrame:
+        targets = refs.join(values, "value_fp").select(*KEY, *REF)
+        return (
+            cat.objects.select(*KEY, "object_url")
+            .join(targets, KEY)
+            .select(*KEY, "object_url", *REF)
+            .distinct()
+        )
+
+    return cat.shared(f"links_{field_name}", links)
+
+
+def user_pages(cat: Catalog) -> DataFrame:
+    """Every object key with a text value that is a user's email, as distinct ``ref_uuid``, ``ref_type_id`` and that user."""
+
+    def pages() -> DataFrame:
+        rows = marked_bridge(cat).where(F.col("role") == F.lit(EMAIL_ROLE))
+        return (
+            rows.join(email_values(cat), "value_fp")
+            .select(F.col("object_uuid").alias("ref_uuid"), F.col("object_type_id").alias("ref_type_id"), *USER_COLS)
+            .distinct()
+        )
+
+    return cat.shared("user_pages", pages)
 
 
 def resolve_references(cat: Catalog, refs: DataFrame) -> DataFrame:
@@ -61,27 +89,19 @@ def resolve_references(cat: Catalog, refs: DataFrame) -> DataFrame:
     Returns distinct (ref_uuid, ref_type_id, user columns).
     """
     keys = refs.select(*REF).distinct()
+    if cat.is_staged:
+        return user_pages(cat).join(keys, REF, "left_semi")
     ref_rows = (
         cat.bridge.select(F.col("object_uuid").alias("ref_uuid"), F.col("object_type_id").alias("ref_type_id"), "value_fp")
         .join(keys, REF, "left_semi")
     )
-    texts = (
-        ref_rows.join(
-            cat.values.select("value_fp", "text_value").where(F.col("text_value").isNotNull()),
-            "value_fp",
-        )
-        .select(*REF, "text_value")
-        .distinct()
-    )
-    users = cat.users.select(*USER_COLS).where(F.col("email").isNotNull())
-    return (
-        texts.join(users, texts["text_value"] == users["email"])
-        .select(*REF, *USER_COLS)
-        .distinct()
-    )
+    return ref_rows.join(email_values(cat), "value_fp").select(*REF, *USER_COLS).distinct()
 
 
-def _linked_users(cat: Catalog, links: DataFrame) -> DataFrame:
+def linked_users(cat: Catalog, links: DataFrame) -> DataFrame:
+    """Each link with every user that its referenced key resolves to."""
+    if cat.is_staged:
+        return links.join(user_pages(cat), REF)
     return links.join(resolve_references(cat, links), REF)
 
 
@@ -93,7 +113,7 @@ def resolve_user_refs(cat: Catalog, field_name: str = STEWARD_FIELD) -> DataFram
     """
     links = steward_links(cat, field_name)
     return (
-        _linked_users(cat, links)
+        linked_users(cat, links)
         .select(*KEY, "object_url", F.col("ref_uuid"), *USER_COLS)
         .distinct()
     )
@@ -101,24 +121,23 @@ def resolve_user_refs(cat: Catalog, field_name: str = STEWARD_FIELD) -> DataFram
 
 def live_links(cat: Catalog, field_name: str = STEWARD_FIELD) -> DataFrame:
     """Steward links of live objects whose type has an ``object_types`` row."""
-    known = cat.dictionary("object_types").select("object_type_id")
-    return (
-        steward_links(cat, field_name)
-        .join(known, "object_type_id", "left_semi")
-        .join(live_keys(cat), KEY, "left_semi")
-    )
 
+    def links() -> DataFrame:
+        known = cat.dictionary("object_types").select("object_type_id")
+        return (
+            steward_links(cat, field_name)
+            .join(known, "object_type_id", "left_semi")
+            .join(live_objects(cat) if cat.is_staged else live_keys(cat), KEY, "left_semi")
+        )
 
-def live_steward_assignments(cat: Catalog, links: DataFrame | None = None) -> DataFrame:
-    """Distinct steward assignments on live objects of a known type, with the steward's profile.
+    return cat.shared(f"live_links_{field_name}", links)
 
-    ``links`` may be passed in (from :func:`live_links`) when several reports
-    share one staged copy.
-    """
-    links = live_links(cat) if links is None else links
+
+def live_steward_assignments(cat: Catalog) -> DataFrame:
+    """Distinct steward assignments on live objects of a known type, with the steward's profile."""
     types = cat.dictionary("object_types")
     return (
-        _linked_users(cat, links)
+        linked_users(cat, live_links(cat))
         .join(types, "object_type_id")
         .select(
             "object_uuid",
@@ -136,14 +155,13 @@ def live_steward_assignments(cat: Catalog, links: DataFrame | None = None) -> Da
     )
 
 
-def steward_users(cat: Catalog, links: DataFrame | None = None) -> DataFrame:
+def steward_users(cat: Catalog) -> DataFrame:
     """One row per steward reference and user, over live objects of a known type.
 
     A user reached through two referenced UUIDs has two rows.
     """
-    links = live_links(cat) if links is None else links
     return (
-        resolve_references(cat, links)
+        resolve_references(cat, live_links(cat))
         .select(
             F.col("ref_uuid").alias("steward_uuid"),
             "user_id",

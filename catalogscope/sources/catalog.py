@@ -11,7 +11,7 @@ read for the check, so it costs the same on a gigabyte or a petabyte.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from catalogscope.functions.joins import broadcast_if_small
 from catalogscope.sources.schemas import TABLES
+from catalogscope.staging import StagedResults
 
 # Stored types that widen losslessly to a declared 64-bit integer.
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -123,6 +124,8 @@ class Catalog:
             self._frames[name] = conform(df, name)
         self._replaced = set(self._frames)
         self._dicts: dict[str, DataFrame] = {}
+        self._few: dict[str, DataFrame] = {}
+        self._staging: StagedResults | None = None
 
     def table(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -147,6 +150,34 @@ class Catalog:
         other._replaced = self._replaced | {name}
         return other
 
+    def with_staging(self, results: StagedResults) -> "Catalog":
+        """A catalog of the same tables that stores what its reports share in ``results``."""
+        self.validate()
+        other = Catalog(self.spark, self._paths)
+        other._frames, other._replaced = dict(self._frames), set(self._replaced)
+        other._staging = results
+        return other
+
+    @property
+    def is_staged(self) -> bool:
+        return self._staging is not None
+
+    def shared(self, name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+        """A result that several reports use: stored once in a staging scope, else just its plan."""
+        return build() if self._staging is None else self._staging.get(name, build, partition_by)
+
+    def broadcast_if_few(self, name: str, build: Callable[[], DataFrame], most: int = 10_000) -> DataFrame:
+        """The rows of ``build()``, marked for broadcast if they are counted to be at most ``most``.
+
+        The count runs a job once for each catalog and name. It stops after ``most`` rows,
+        which are then at hand and needn't be computed again.
+        """
+        if name not in self._few:
+            rows = build()
+            found = rows.limit(most + 1).collect()
+            self._few[name] = rows if len(found) > most else F.broadcast(self.spark.createDataFrame(found, rows.schema))
+        return self._few[name]
+
     def validate(self) -> None:
         """Open and check all nine tables now rather than on first use."""
         for name in TABLES:

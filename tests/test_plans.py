@@ -3,6 +3,10 @@
 import pytest
 
 from catalogscope import jobs
+from catalogscope.operators import attributes
+from catalogscope.operators.stewardship import resolve_user_refs
+from catalogscope.plans.stewardship import steward_coverage, stewarded_objects
+from catalogscope.sources.catalog import read_catalog
 
 BATCH_JOBS = [
     "attribute_by_id", "attribute_by_name", "deletion_status", "live_objects", "types_matching",
@@ -21,9 +25,14 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+STORED = {"stewarded_objects": stewarded_objects, "steward_coverage": steward_coverage}
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_cartesian_product_python_or_nested_loop(spark, sf0001, name):
-    plan = plan_of(getattr(jobs, name)(spark, sf0001))
+    # two of the jobs return what they have written, so their plans are taken before that
+    report = STORED[name](read_catalog(spark, sf0001)) if name in STORED else getattr(jobs, name)(spark, sf0001)
+    plan = plan_of(report)
     for op in FORBIDDEN:
         assert op not in plan, (name, op)
 
@@ -65,7 +74,6 @@ def test_pivot_scans_the_bridge_once(spark, sf0001):
 
 def test_dictionary_broadcast_follows_the_size_check(spark, sf0001):
     from catalogscope.functions.joins import broadcast_if_small, estimated_bytes
-    from catalogscope.sources.catalog import read_catalog
 
     types = read_catalog(spark, sf0001).types
     size = estimated_bytes(types)
@@ -74,3 +82,37 @@ def test_dictionary_broadcast_follows_the_size_check(spark, sf0001):
     assert "ResolvedHint" in hinted and "broadcast" in hinted
     plain = broadcast_if_small(types, size - 1)._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in plain
+
+
+@pytest.fixture
+def without_static_broadcast(spark):
+    """Only joins that the library marks are planned as broadcasts."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    original = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in original.items():
+        spark.conf.set(name, value)
+
+
+@pytest.mark.parametrize("operator", [attributes.live_objects, attributes.deletion_status])
+def test_deletion_pointers_are_no_shuffle_key(spark, sf0001, without_static_broadcast, operator):
+    plan = plan_of(operator(read_catalog(spark, sf0001)))
+    assert "hashpartitioning(object_uuid" in plan and "hashpartitioning(value_fp" not in plan
+
+
+def test_many_deletion_pointers_are_not_broadcast(spark, sf0001):
+    cat = read_catalog(spark, sf0001)
+    few = cat.broadcast_if_few("users", lambda: cat.users.select("user_id"))
+    many = cat.broadcast_if_few("users again", lambda: cat.users.select("user_id"), most=5)
+    assert "ResolvedHint" in few._jdf.queryExecution().analyzed().toString()
+    assert "ResolvedHint" not in many._jdf.queryExecution().analyzed().toString()
+    assert sorted(few.collect()) == sorted(many.collect())
+
+
+def test_texts_that_are_no_email_are_gone_before_a_shuffle(spark, sf0001, without_static_broadcast):
+    lines = plan_of(resolve_user_refs(read_catalog(spark, sf0001))).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "text_value" in line)
+    above = [line for line in lines[:scan] if "Exchange" in line or "BroadcastHashJoin" in line]
+    assert "BroadcastHashJoin" in above[-1] and "xxhash64(text_value" in above[-1]
