@@ -21,12 +21,17 @@ is the fold of those folders:
   table merges every batch's sketches of a day. The stored state is a few
   kilobytes per day and batch however many distinct values arrive, and a
   replayed batch rewrites the same sketches.
+
+The number of folders grows with every batch. ``compact_every`` folds them into one
+base after so many batches while a query runs, and :func:`compact` does so after it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,20 +60,55 @@ def _apply_batches(
     root: str,
     name: str,
     apply,
+    logs: list[UpdateLog],
     available_now: bool = True,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
+    """Start the query; with ``compact_every``, it folds the stored batches after each so many."""
     checkpoint_root(stream.sparkSession)
+
+    def apply_and_compact(batch: DataFrame, batch_id: int) -> None:
+        # Spark has recorded every earlier batch as applied when it starts this one
+        if compact_every and batch_id and batch_id % compact_every == 0:
+            for log in logs:
+                log.compact(batch_id - 1)
+        apply(batch, batch_id)
+
     writer = (
         stream.writeStream.queryName(name)
         .option("checkpointLocation", os.path.join(root, CHECKPOINT))
-        .foreachBatch(apply)
+        .foreachBatch(apply_and_compact)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def last_applied_batch(spark: SparkSession, root: str) -> int:
+    """The last batch that Spark's checkpoint records as applied to the table at ``root``, or -1."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{CHECKPOINT}/commits")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+def compact(spark: SparkSession, root: str, logs: list[UpdateLog]) -> None:
+    """Fold all applied batches of a maintained table into one base. Its query must not be running.
+
+    Published rows don't change. A batch that was stopped halfway isn't recorded as applied, stays as
+    it is, and is applied again by the next run.
+    """
+    upto = last_applied_batch(spark, root)
+    for log in logs:
+        log.compact(upto)
+
+
 # Daily visits by type.
 
+
+def visit_count_log(spark: SparkSession, root: str) -> UpdateLog:
+    return UpdateLog(spark, os.path.join(root, "counts"), _VISIT_COUNTS, ["object_type_name", "date"], [F.sum("n").cast("bigint").alias("n")])
+
+
 _VISIT_COUNTS = T.StructType(
     [
         T.StructField("object_type_name", T.StringType()),
@@ -82,21 +122,18 @@ def start_daily_visits_by_type(
     spark: SparkSession, cat: Catalog, visits_path: str, root: str, **kw
 ) -> StreamingQuery:
     """Merge each visit batch's counts per (type name, day) into the maintained table."""
-    counts = UpdateLog(spark, os.path.join(root, "counts"), _VISIT_COUNTS)
+    counts = visit_count_log(spark, root)
     types = cat.dictionary("object_types")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         counts.write(visits_by_type_and_day(cat, batch, types), batch_id)
 
     stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
-    return _apply_batches(stream, root, "daily_visits_by_type_incremental", apply, **kw)
+    return _apply_batches(stream, root, "daily_visits_by_type_incremental", apply, [counts], **kw)
 
 
 def read_daily_visits_by_type(spark: SparkSession, root: str) -> DataFrame:
-    counts = UpdateLog(spark, os.path.join(root, "counts"), _VISIT_COUNTS)
-    return counts.folded(["object_type_name", "date"], [F.sum("n").cast("bigint").alias("n")]).select(
-        "n", "object_type_name", "date"
-    )
+    return visit_count_log(spark, root).table().select("n", "object_type_name", "date")
 
 
 # Last visit per object.
@@ -110,20 +147,23 @@ _LAST_VISITS = T.StructType(
 )
 
 
+def last_visit_log(spark: SparkSession, root: str) -> UpdateLog:
+    return UpdateLog(spark, os.path.join(root, "last_visits"), _LAST_VISITS, KEY, [F.max("last_visit").alias("last_visit")])
+
+
 def start_object_last_visit(spark: SparkSession, cat: Catalog, visits_path: str, root: str, **kw) -> StreamingQuery:
     """Upsert each batch's latest visit per object key; the stored time only rises."""
-    last = UpdateLog(spark, os.path.join(root, "last_visits"), _LAST_VISITS)
+    last = last_visit_log(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last.write(batch.groupBy(*KEY).agg(F.max("timestamp").alias("last_visit")), batch_id)
 
     stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
-    return _apply_batches(stream, root, "object_last_visit_upsert", apply, **kw)
+    return _apply_batches(stream, root, "object_last_visit_upsert", apply, [last], **kw)
 
 
 def read_object_last_visit(spark: SparkSession, root: str) -> DataFrame:
-    last = UpdateLog(spark, os.path.join(root, "last_visits"), _LAST_VISITS)
-    return last.folded(KEY, [F.max("last_visit").alias("last_visit")])
+    return last_visit_log(spark, root).table()
 
 
 # Last visit per account, and the activity report published from it.
@@ -134,6 +174,10 @@ _ACCOUNT_VISITS = T.StructType(
 PUBLISHED = "published"
 
 
+def account_log(spark: SparkSession, root: str) -> UpdateLog:
+    return UpdateLog(spark, os.path.join(root, "accounts"), _ACCOUNT_VISITS, ["user_id"], [F.max("last_visit_date").alias("last_visit_date")])
+
+
 def _activity_from_accounts(
     cat: Catalog, accounts: DataFrame, as_of: dt.date | str | None, inactive_after_days: int
 ) -> DataFrame:
@@ -160,7 +204,7 @@ def start_user_last_visit(
     only when the report is built; a user's name or status may change
     between runs without rewriting any stored date.
     """
-    accounts = UpdateLog(spark, os.path.join(root, "accounts"), _ACCOUNT_VISITS)
+    accounts = account_log(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         delta = (
@@ -169,12 +213,11 @@ def start_user_last_visit(
             .agg(F.max(calendar_day("timestamp")).alias("last_visit_date"))
         )
         accounts.write(delta, batch_id)
-        current = accounts.folded(["user_id"], [F.max("last_visit_date").alias("last_visit_date")])
-        report = _activity_from_accounts(cat, current, as_of, inactive_after_days)
+        report = _activity_from_accounts(cat, accounts.table(), as_of, inactive_after_days)
         report.write.mode("overwrite").parquet(os.path.join(root, PUBLISHED))
 
     stream = log_stream(spark, visits_path, "catalog_visits", kw.pop("max_files_per_trigger", 1))
-    return _apply_batches(stream, root, "user_last_visit_upsert", apply, **kw)
+    return _apply_batches(stream, root, "user_last_visit_upsert", apply, [accounts], **kw)
 
 
 def read_user_activity_status(
@@ -185,9 +228,7 @@ def read_user_activity_status(
     inactive_after_days: int = INACTIVE_AFTER_DAYS,
 ) -> DataFrame:
     """The activity report from the current per-account table."""
-    accounts = UpdateLog(spark, os.path.join(root, "accounts"), _ACCOUNT_VISITS)
-    current = accounts.folded(["user_id"], [F.max("last_visit_date").alias("last_visit_date")])
-    return _activity_from_accounts(cat, current, as_of, inactive_after_days)
+    return _activity_from_accounts(cat, account_log(spark, root).table(), as_of, inactive_after_days)
 
 
 # Daily query statistics with exact distinct counts.
@@ -227,9 +268,14 @@ class QueryStatsState:
     def __init__(self, spark: SparkSession, root: str):
         self.fps = UpdateLog(spark, os.path.join(root, "seen_fingerprints"), _SEEN_FP)
         self.users = UpdateLog(spark, os.path.join(root, "seen_users"), _SEEN_USER)
-        self.days = UpdateLog(spark, os.path.join(root, "day_deltas"), _DAY_DELTAS)
+        counts = [F.sum(c).cast("bigint").alias(c) for c in _DAY_DELTAS.fieldNames()[1:]]
+        self.days = UpdateLog(spark, os.path.join(root, "day_deltas"), _DAY_DELTAS, ["date"], counts)
+        # the sets stay in use until the days have been folded, so the days come first
+        self.logs = [self.days, self.fps, self.users]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.days.compacted:
+            return
         rows = batch.select(
             calendar_day("executed_at_ts").alias("date"), "query_statement_fp", "user_id"
         ).persist()
@@ -250,13 +296,7 @@ class QueryStatsState:
             rows.unpersist()
 
     def table(self) -> DataFrame:
-        return self.days.folded(
-            ["date"],
-            [
-                F.sum(c).cast("bigint").alias(c)
-                for c in ("number_of_queries", "number_of_unique_queries", "number_of_active_users")
-            ],
-        )
+        return self.days.table()
 
 
 def start_daily_query_stats(
@@ -265,7 +305,7 @@ def start_daily_query_stats(
     """Maintain per-day statement, distinct-statement and distinct-user counts."""
     state = QueryStatsState(spark, root)
     stream = log_stream(spark, query_log_path, "query_log", max_files_per_trigger)
-    return _apply_batches(stream, root, "daily_query_stats_incremental", state.apply, **kw)
+    return _apply_batches(stream, root, "daily_query_stats_incremental", state.apply, state.logs, **kw)
 
 
 def read_daily_query_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +328,12 @@ class ApproxQueryStatsState:
     """Per-batch, per-day statement counts and HyperLogLog sketches of statements and users."""
 
     def __init__(self, spark: SparkSession, root: str, lg_config_k: int = APPROX_LG_K):
-        self.days = UpdateLog(spark, os.path.join(root, "day_sketches"), _DAY_SKETCHES)
+        merged = [
+            F.sum("number_of_queries").cast("bigint").alias("number_of_queries"),
+            F.hll_union_agg("statement_sketch").alias("statement_sketch"),
+            F.hll_union_agg("user_sketch").alias("user_sketch"),
+        ]
+        self.days = UpdateLog(spark, os.path.join(root, "day_sketches"), _DAY_SKETCHES, ["date"], merged)
         self.lg_config_k = lg_config_k
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -300,13 +345,12 @@ class ApproxQueryStatsState:
         self.days.write(delta, batch_id)
 
     def table(self) -> DataFrame:
-        return self.days.folded(
-            ["date"],
-            [
-                F.sum("number_of_queries").cast("bigint").alias("number_of_queries"),
-                F.hll_sketch_estimate(F.hll_union_agg("statement_sketch")).alias("number_of_unique_queries"),
-                F.hll_sketch_estimate(F.hll_union_agg("user_sketch")).alias("number_of_active_users"),
-            ],
+        days = self.days.table()
+        return days.select(
+            "date",
+            "number_of_queries",
+            F.hll_sketch_estimate("statement_sketch").alias("number_of_unique_queries"),
+            F.hll_sketch_estimate("user_sketch").alias("number_of_active_users"),
         )
 
 
@@ -316,8 +360,51 @@ def start_approx_daily_query_stats(
     """Maintain per-day statement counts and approximate distinct-statement and user counts."""
     state = ApproxQueryStatsState(spark, root)
     stream = log_stream(spark, query_log_path, "query_log", max_files_per_trigger)
-    return _apply_batches(stream, root, "approx_daily_query_stats_incremental", state.apply, **kw)
+    return _apply_batches(stream, root, "approx_daily_query_stats_incremental", state.apply, [state.days], **kw)
 
 
 def read_approx_daily_query_stats(spark: SparkSession, root: str) -> DataFrame:
     return ApproxQueryStatsState(spark, root).table()
+
+
+# All four exact tables, kept compact.
+
+
+def maintain_compacted(
+    spark: SparkSession,
+    cat: Catalog,
+    visits_path: str,
+    query_log_path: str,
+    root: str,
+    as_of: dt.date | str | None = None,
+    compact_every: int = 1,
+) -> DataFrame:
+    """Apply all new log batches to the four exact tables below ``root``, compacting as they come.
+
+    Every table is folded after each ``compact_every`` batches and once at the end, so neither its
+    storage nor the cost of reading it grows with the number of batches. Returns
+    ``table_name`` and ``row_count``, the number of rows that each table publishes. Run it again
+    when more batches have arrived, or after a stop.
+    """
+    visits = {
+        "object_last_visit_upsert": (start_object_last_visit, last_visit_log),
+        "daily_visits_by_type_incremental": (start_daily_visits_by_type, visit_count_log),
+    }
+    counts = []
+
+    def finish(name: str, query: StreamingQuery, logs: list[UpdateLog], published: Callable[[], DataFrame]) -> None:
+        query.awaitTermination()
+        compact(spark, os.path.join(root, name), logs)
+        counts.append(published().groupBy().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count"))
+
+    for name, (start, log) in visits.items():
+        folder = os.path.join(root, name)
+        query = start(spark, cat, visits_path, folder, compact_every=compact_every)
+        finish(name, query, [log(spark, folder)], log(spark, folder).table)
+    folder = os.path.join(root, "user_last_visit_upsert")
+    query = start_user_last_visit(spark, cat, visits_path, folder, as_of, compact_every=compact_every)
+    finish("user_last_visit_upsert", query, [account_log(spark, folder)], lambda: read_user_activity_status(spark, cat, folder, as_of))
+    folder = os.path.join(root, "daily_query_stats_incremental")
+    state = QueryStatsState(spark, folder)
+    finish("daily_query_stats_incremental", start_daily_query_stats(spark, query_log_path, folder, compact_every=compact_every), state.logs, state.table)
+    return reduce(DataFrame.unionByName, counts)
