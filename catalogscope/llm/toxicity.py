@@ -152,11 +152,11 @@ class NearestExamples:
         return index
 
     def nearest(self, terms: np.ndarray, vector: np.ndarray, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines, nearest first; equally near ones in the order of the index."""
+        """The nearest examples and their cosines, nearest first. All that are as near as the last one that counts take part."""
         bounds = vector @ self.tops[terms]
         best, cosine = np.zeros(0, dtype=np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= (cosine[-1] if len(cosine) == NEIGHBOURS else 0):
+            if bounds[block] <= (cosine[NEIGHBOURS - 1] if len(cosine) >= NEIGHBOURS else 0):
                 break
             first = self.cuts[terms, block]
             count = self.cuts[terms, block + 1] - first
@@ -166,7 +166,10 @@ class NearestExamples:
                 sums[skip % BLOCK] = 0
             found = np.flatnonzero(sums)
             best, cosine = np.append(best, found + block * BLOCK), np.append(cosine, sums[found])
-            order = np.lexsort((best, -cosine))[:NEIGHBOURS]
+            # equally near examples are told apart by their labels only, so their keys can't change a vote
+            order = np.lexsort((best, self.labels[best], -cosine))
+            if len(order) > NEIGHBOURS:
+                order = order[cosine[order] >= cosine[order[NEIGHBOURS - 1]]]
             best, cosine = best[order], cosine[order]
         return best, cosine
 
@@ -180,7 +183,7 @@ class NearestExamples:
         if not len(terms):
             return self.prior, self.keys[:0], 0.0
         best, cosine = self.nearest(terms, unit(counts, self.idf[terms]))
-        return float(np.interp(self.vote(best, cosine), self.votes, self.scores)), self.keys[best], float(cosine[0]) if len(cosine) else 0.0
+        return float(np.interp(self.vote(best, cosine), self.votes, self.scores)), self.keys[best[:NEIGHBOURS]], float(cosine[0]) if len(cosine) else 0.0
 
 
 def unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -190,10 +193,10 @@ def unit(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 def calibrate(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rising step function of the votes that fits the labels best (pool adjacent violators)."""
-    order = np.argsort(votes, kind="stable")
+    distinct, place, number = np.unique(votes, return_inverse=True, return_counts=True)
     pools: list[list[float]] = []
-    for vote, label in zip(votes[order].tolist(), labels[order].tolist(), strict=True):
-        pools.append([vote, vote, label, 1])
+    for vote, label, n in zip(distinct.tolist(), np.bincount(place, labels).tolist(), number.tolist(), strict=True):
+        pools.append([vote, vote, label, n])
         while len(pools) > 1 and pools[-2][2] * pools[-1][3] >= pools[-1][2] * pools[-2][3]:
             _, high, total, n = pools.pop()
             pools[-1] = [pools[-1][0], high, pools[-1][2] + total, pools[-1][3] + n]
@@ -205,8 +208,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", key:
     """Per row: ``key, held_out, score, predicted, nearest, similarity``.
 
     ``score`` lies between 0 and 1; ``predicted`` is 1 from ``THRESHOLD`` on.
-    ``nearest`` lists the keys of the examples that decided, and ``similarity`` is the
-    first one's cosine. Labels of held-out documents are never read, nor are null labels.
+    ``nearest`` lists the keys of up to ``NEIGHBOURS`` examples that decided, and ``similarity`` is
+    the first one's cosine. Of equally near examples all vote, so no score depends on keys. Labels of held-out documents are never read, nor are null labels.
     A null or empty text, or one without a telling term, scores as the examples
     without such a term do, and without any labels every score is 0. Each repeated
     row gets its own, equal, result.

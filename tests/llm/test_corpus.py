@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import zlib
 
 import pytest
 
@@ -182,6 +183,32 @@ def test_an_open_head_ends_before_the_text(rest):
     assert render(f"<html><head>\n<title>t</title><meta charset=x><style>s</style><noscript><p>n</noscript>\n{rest}") == "text"
 
 
+def test_toxicity_does_not_depend_on_keys(spark):
+    rnd, texts = random.Random(2), made_texts(300, seed=6)
+    toxic = [rnd.random() < 0.3 for _ in texts]
+    # many equally near examples with mixed labels
+    texts = [t + " zorgish" * (bad or rnd.random() < 0.1) for t, bad in zip(texts, toxic, strict=True)]
+    keys = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 4 != 2][:300]
+    scores = []
+    for _ in range(2):
+        docs = spark.createDataFrame(list(zip(keys, texts, strict=True)), "doc_id long, text string")
+        labels = spark.createDataFrame(list(zip(keys, map(int, toxic), strict=True)), "doc_id long, toxic int")
+        found = {r.doc_id: r.score for r in score_toxicity(docs, labels).collect()}
+        scores.append([found[k] for k in keys])
+        rnd.shuffle(keys)
+    assert scores[0] == scores[1] and len(set(scores[0])) > 1
+
+
+def test_lines_of_unequal_length_and_clashing_columns(spark):
+    """Made-up lines whose shingles are the same although one is longer; a document of many lines, most of them removed."""
+    short, long = "abcdefg " * 10 + "x", "abcdefg " * 17 + "x"
+    many = "\n".join(["same old line"] * 60_000 + ["the one new line"])
+    docs = spark.createDataFrame([(1, short, 7, "p"), (2, long, 8, "q"), (3, many, 9, None)], "doc_id long, text string, gone int, lines string")
+    rows = {r.doc_id: r for r in deduplicate_lines(docs).collect()}
+    assert rows[1].text == short and rows[2].text == "" and rows[2].n_lines_removed == 1
+    assert rows[3].text == "same old line\nthe one new line" and (rows[3].gone, rows[3].lines) == (9, None)
+
+
 def test_toxicity_ranks_held_out_documents(spark):
     rnd, texts = random.Random(1), made_texts(600, seed=4)
     toxic = [rnd.random() < 0.3 for _ in texts]
