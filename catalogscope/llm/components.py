@@ -95,7 +95,7 @@ def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("hub")
-        hub, item, size, kind, asks, answers = (table[c].to_numpy() for c in ("hub", "item", "size", "class", "asks", "answers"))
+        hub, item, kind, asks, answers = (table[c].to_numpy() for c in ("hub", "item", "class", "asks", "answers"))
         found = sets(table["text"])
         count = np.array([len(s) for s in found], dtype=np.int64)
         links = []
@@ -103,7 +103,7 @@ def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
         for first, last in zip(cuts, [*cuts[1:], len(hub)], strict=True):
             others, asking = first + np.flatnonzero(answers[first:last]), first + np.flatnonzero(asks[first:last])
             for part in (asking[i : i + 256] for i in range(0, len(asking) if len(others) else 0, 256)):
-                near = 100 * np.minimum(size[others], size[part, None]) >= threshold * np.maximum(size[others], size[part, None])
+                near = 100 * np.minimum(count[others], count[part, None]) >= threshold * np.maximum(count[others], count[part, None])
                 near &= kind[others] != kind[part, None]
                 if not near.any():
                     continue
@@ -121,12 +121,13 @@ def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
     return blocks.repartition(partitions, *key).groupBy(*key).applyInArrow(compare, "a long, b long")
 
 
-def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], DataFrame], sets: Sets, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], DataFrame], sets: Sets, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs, counted: bool = True) -> DataFrame:
     """Components of all similar items among those that share a key.
 
     ``postings`` has ``key, item, size``. ``texts`` finds ``item, text`` of wanted items, and ``sets``
     their shingles, whose Jaccard similarity counts. ``likely`` may thin out pairs ``a, b`` before that.
-    An item can only be similar to one of at least ``threshold`` percent of its size.
+    If ``counted``, ``size`` is the number of an item's shingles, and the item can only be similar to
+    one of at least ``threshold`` percent of it. Else it only says how much work an item is.
 
     A large group of similar items must not become all its pairs. First every item
     is compared with the hub of each of its keys, which is the same item for most keys of a group. What this
@@ -138,7 +139,9 @@ def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], D
     hub = F.min(F.struct(F.xxhash64("item"), F.col("item").alias("hub"), F.col("size").alias("hub_size"))).alias("hub")
     lists = postings.groupBy("key").agg(hub, F.min("item").alias("low"), F.max("item").alias("high"), (F.count("*") > 2).alias("more")).where("low < high").select("key", "hub.hub", "hub.hub_size", "more")
     around = postings.join(lists, "key").groupBy("hub", "hub_size", "item", "size").agg(F.max("more").alias("more")).checkpoint()
-    pairs = around.where(f"item <> hub and 100 * least(size, hub_size) >= {threshold} * greatest(size, hub_size)")
+    pairs = around.where("item <> hub")
+    if counted:
+        pairs = pairs.where(f"100 * least(size, hub_size) >= {threshold} * greatest(size, hub_size)")
     pairs = likely(pairs.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()).checkpoint()
     found = texts(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct())
     links = _alike(pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b"), threshold, sets).checkpoint()

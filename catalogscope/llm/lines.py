@@ -105,9 +105,9 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
     """The documents with each near-duplicate line removed but the first, and ``n_lines_removed``.
 
     The first line is the one in the document with the smallest key, and there the
-    highest. Lines are near-duplicates if they are equal, or if their lengths and their sets of
-    5-character shingles both agree to at least ``threshold`` percent (the shorter
-    of the longer, and the Jaccard similarity); chains of such lines are one group.
+    highest. Lines are near-duplicates if they are equal, or if their sets of 5-character
+    shingles have a Jaccard similarity of at least ``threshold`` percent; chains of
+    such lines are one group.
     Lines without a word always stay.
     Null texts stay null and other columns pass through (a column
     ``n_lines_removed`` is replaced). Rows that are equal in key and text are the
@@ -122,15 +122,21 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
     def texts(wanted: DataFrame) -> DataFrame:
         return narrowed(_lines(docs, text, key, signed=False), wanted.checkpoint(), "item").dropDuplicates(["item"]).checkpoint()
 
-    found = clusters(postings, threshold, texts, _shingled).withColumnRenamed("node", "item")
+    found = clusters(postings, threshold, texts, _shingled, counted=False).withColumnRenamed("node", "item")
     place = F.struct("doc", "version", "place")
     firsts = signed.groupBy("item").agg(F.min(place).alias("first"), F.max(place).alias("last")).join(found, "item", "left")
     groups = firsts.groupBy(F.coalesce("component", "item").alias("group")).agg(F.min("first").alias("first"), F.max("last").alias("last")).where("first < last")
     repeated = firsts.select("item", F.coalesce("component", "item").alias("group")).join(groups.select("group", "first"), "group")
     removed = signed.select("item", "doc", "version", "place").join(repeated.select("item", "first"), "item").where(place != F.col("first"))
-    removed = removed.groupBy("doc", "version").agg(F.collect_set("place").alias("gone"))
-
-    same = docs[key].eqNullSafe(removed["doc"]) & (F.xxhash64(docs[text]) == removed["version"])
-    kept = F.filter(F.split(docs[text], "\n"), lambda line, i: ~F.array_contains("gone", i.cast("long")))
-    columns = [F.when(F.col("gone").isNull(), docs[c]).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else docs[c] for c in docs.columns]
-    return docs.join(removed, same, "left").select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"))
+    removed = removed.groupBy("doc", "version").agg(F.sort_array(F.collect_set("place")).alias("gone"))
+
+    # the document's columns stay inside one, so their names can't clash with these
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    content = F.col("row").getField(text)
+    rows = rows.join(removed, F.col("row").getField(key).eqNullSafe(F.col("doc")) & (F.xxhash64(content) == F.col("version")), "left")
+    # what lies between removed lines is copied as a whole, so the work grows with the lines alone
+    edges = F.concat(F.array(F.lit(-1).cast("long")), "gone", F.array(F.size("lines").cast("long")))
+    rows = rows.withColumn("lines", F.split(content, "\n")).withColumn("edges", edges)
+    kept = F.expr("flatten(transform(sequence(1, size(gone) + 1), i -> slice(lines, cast(edges[i - 1] + 2 as int), cast(edges[i] - edges[i - 1] - 1 as int))))")
+    columns = [F.when(F.col("gone").isNull(), content).otherwise(F.array_join(kept, "\n")).alias(c) if c == text else F.col("row").getField(c).alias(c) for c in docs.columns]
+    return rows.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("n_lines_removed"))
