@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogscope.operators import attributes, flags, stewardship, visits
-from catalogscope.plans import bi, usage
+from catalogscope.plans import bi, governance, usage
 from catalogscope.plans import flags as flag_plans
 from catalogscope.plans import stewardship as steward_plans
 from catalogscope.session import fresh_shared_dir
@@ -158,6 +158,28 @@ def bi_objects(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return bi.bi_objects(read_catalog(spark, catalog_dir))
 
 
+def object_scorecard(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Stewards, visits and flags of every live object, written as a table."""
+    return _write_staged(spark, catalog_dir, governance.object_scorecard, {"email_values", "marked_bridge", "live_objects"})
+
+
+def deprecated_object_users(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return governance.deprecated_object_users(read_catalog(spark, catalog_dir))
+
+
+def attribute_fill_rates(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return governance.attribute_fill_rates(read_catalog(spark, catalog_dir))
+
+
+def catalog_reference_audit(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    """Lost references between the tables; the rows that have them go to a new folder below the shared checkpoint folder."""
+    return governance.catalog_reference_audit(read_catalog(spark, catalog_dir), fresh_shared_dir(spark, "quarantine"))
+
+
+def monthly_user_retention(spark: SparkSession, catalog_dir: str) -> DataFrame:
+    return usage.monthly_user_retention(read_catalog(spark, catalog_dir))
+
+
 def workbook_profiles(spark: SparkSession, catalog_dir: str) -> DataFrame:
     return bi.workbook_profiles(read_catalog(spark, catalog_dir))
 

@@ -4,7 +4,7 @@ import pytest
 
 from catalogscope import jobs
 from catalogscope.operators import attributes, visits
-from catalogscope.plans import bi, usage
+from catalogscope.plans import bi, governance, usage
 from catalogscope.plans import flags as flag_plans
 from tests.oracle import assert_same
 
@@ -21,6 +21,11 @@ CASES = {
     "daily_visits_by_type": usage.DAILY_VISITS_BY_TYPE_SQL,
     "flag_propagation_summary": flag_plans.FLAG_PROPAGATION_SUMMARY_SQL,
     "workbook_profiles": bi.WORKBOOK_PROFILES_SQL,
+    "object_scorecard": governance.OBJECT_SCORECARD_SQL,
+    "deprecated_object_users": governance.DEPRECATED_OBJECT_USERS_SQL,
+    "attribute_fill_rates": governance.ATTRIBUTE_FILL_RATES_SQL,
+    "catalog_reference_audit": governance.CATALOG_REFERENCE_AUDIT_SQL,
+    "monthly_user_retention": usage.MONTHLY_USER_RETENTION_SQL,
 }
 
 STREAMED = {
