@@ -3,9 +3,9 @@
 A phrase can only be frequent if its parts are. A sample of the documents proposes
 frequent phrases; a pass over all documents then counts each phrase whose parts were
 proposed: the proposals and their negative border. If one outside the proposals turns out
-to be frequent, longer phrases may have been missed, and a further pass counts those
-that it makes possible, until none is left. The sample decides how many
-passes it takes, never what is found. Phrases are counted by their 64-bit hashes and
+to be frequent, longer phrases may have been missed. The border is then expanded until it is
+closed, by all phrases of which no part is known to be rare, and a second pass counts them. The
+sample decides how many passes it takes, never what is found. Phrases are counted by their 64-bit hashes and
 spelled out at the end, when only frequent ones are left.
 """
 
@@ -39,8 +39,13 @@ class _Phrases:
 
     def __init__(self, part: pa.RecordBatch) -> None:
         data, starts = text_bytes(part.column("text"))
-        self.data = lower_ascii(data)
+        data = lower_ascii(data)
         kind = _KIND[data]
+        # one space between words, so that a phrase is one run of bytes
+        kept = np.append(True, (kind[1:] != 1) | (kind[:-1] != 1))[: len(data)]
+        starts = np.append(0, np.cumsum(kept))[starts]
+        kind = kind[kept]
+        self.data = np.where(kind == 1, np.uint8(0x20), data[kept])
         self.begin, self.end = spans_of(kind == 0, starts)
         self.words = span_hashes(self.data, self.begin, self.end)
         self.row = np.searchsorted(starts, self.begin, side="right") - 1
@@ -53,36 +58,45 @@ class _Phrases:
         whole = self.piece[: len(row)] == self.piece[k - 1 : k - 1 + len(row)] if k else np.ones(len(row), dtype=bool)
         return mix(self.lang[row] ^ (shingles(self.words, k) if k else np.uint64(0))), whole
 
+    def spelled(self, at: np.ndarray, k: int) -> pa.StringArray:
+        """The words of the phrases of ``k`` words that start at the given words."""
+        begin, end = (self.begin[at], self.end[at + k - 1]) if k else (np.zeros(len(at), dtype=np.int64),) * 2
+        edges = np.append(0, np.cumsum(end - begin))
+        text = self.data[np.repeat(begin - edges[:-1], end - begin) + np.arange(edges[-1])]
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(text))
+
 
 def _texts(docs: DataFrame, text: str, lang: str) -> DataFrame:
     named = F.coalesce(F.col(lang), F.lit("und"))
     return docs.select(F.col(text).alias("text"), named.alias("lang"), F.xxhash64(named).alias("lang_hash"))
 
 
-def _counted(docs: DataFrame, longest: int, proposed: Broadcast | None = None, before: Broadcast | None = None) -> DataFrame:
-    """How often each phrase occurs, as ``phrase, n``, of those with both parts among the proposed, but not both among those before.
+def _both(parts: np.ndarray) -> np.ndarray:
+    """Whether the phrases without their last and without their first word are both in a set, given which shorter ones are."""
+    return parts[:-1] & parts[1:]
+
+
+def _counted(docs: DataFrame, longest: int, proposed: Broadcast | None = None, frequent: Broadcast | None = None) -> DataFrame:
+    """How often phrases occur, as ``phrase, n``.
 
-    The parts are the phrase without its last and without its first word. Single
-    words have none and are counted when there is no ``before``. Without proposals, all phrases count.
+    Without ``proposed`` all phrases count, else single words and the phrases with both parts proposed. With ``frequent``,
+    what was found to be so among these, all others count of which no part was found to be rare.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, past = (known and known.value for known in (proposed, before))
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 phrases = _Phrases(part)
                 found = []
                 for k in range(longest + 1):
                     hashes, wanted = phrases.at(k)
-                    if k < 2:
-                        wanted = wanted & (past is None)
-                    elif now is not None:
-                        wanted = wanted & in_now[:-1] & in_now[1:]
-                        if past is not None:
-                            wanted &= ~(in_past[:-1] & in_past[1:])
-                    found.append(hashes[wanted])
-                    if 0 < k < longest:
-                        in_now, in_past = (known is not None and may_contain(known, hashes) for known in (now, past))
+                    counted = wanted if k < 2 or proposed is None else wanted & _both(in_proposed)
+                    if frequent is not None:
+                        new = wanted & ~counted if k < 2 else wanted & ~counted & _both(possible)
+                        possible = new | counted & may_contain(frequent.value, hashes)
+                    found.append(hashes[counted if frequent is None else new])
+                    if proposed is not None and 0 < k < longest:
+                        in_proposed = may_contain(proposed.value, hashes)
                 distinct, n = np.unique(np.concatenate(found), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
@@ -97,15 +111,12 @@ def _spelled(docs: DataFrame, longest: int, wanted: np.ndarray) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 phrases = _Phrases(part)
-                data = phrases.data.tobytes()
-                begin, end = phrases.begin.tolist(), phrases.end.tolist()
                 for k in range(longest + 1):
                     hashes, whole = phrases.at(k)
                     at = np.flatnonzero(whole & may_contain(sets.value, hashes))
                     distinct, first = np.unique(hashes[at], return_index=True)
                     at = at[first]
-                    words = [b" ".join([data[begin[j] : end[j]] for j in range(i, i + k)]).decode() for i in at.tolist()]
-                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), part.column("lang").take(pa.array(phrases.row[at])), pa.array(words, pa.string())], ["phrase", "lang", "words"])
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), part.column("lang").take(pa.array(phrases.row[at])), phrases.spelled(at, k)], ["phrase", "lang", "words"])
 
     return docs.select("text", "lang", "lang_hash").mapInArrow(spell, "phrase long, lang string, words string")
 
@@ -123,17 +134,13 @@ def frequent_phrases(docs: DataFrame, support: int = 30, longest: int = 4, text:
     context = docs.sparkSession.sparkContext
     proposals = _counted(docs.sample(SAMPLE_SHARE, seed=1), longest - 1).where(f"n >= {SAMPLE_SUPPORT}").select("phrase").checkpoint()
     expected = proposals.count()
-    proposed, before, found = context.broadcast(hash_filter(proposals, expected)), None, None
-    while True:
-        new = _counted(docs, longest, proposed, before).where(f"n >= {support}").checkpoint()
-        found = new if found is None else found.unionAll(new)
-        more = proposed.value | hash_filter(new.select("phrase"), expected)
-        if before is not None:
-            before.destroy()
-        if np.array_equal(more, proposed.value):
-            break
-        before, proposed = proposed, context.broadcast(more)
-    proposed.destroy()
+    proposed = context.broadcast(hash_filter(proposals, expected))
+    found = _counted(docs, longest, proposed).where(f"n >= {support}").checkpoint()
+    frequent = context.broadcast(hash_filter(found.select("phrase"), expected))
+    if (frequent.value & ~proposed.value).any():
+        found = found.unionAll(_counted(docs, longest, proposed, frequent).where(f"n >= {support}").checkpoint())
+    for sets in (proposed, frequent):
+        sets.destroy()
     spelled = _spelled(docs, longest, hash_filter(found.select("phrase"), found.count()))
     return found.join(spelled, "phrase").groupBy("phrase").agg(F.first("lang").alias("lang"), F.first("words").alias("words"), F.first("n").alias("n")).drop("phrase")
 
