@@ -26,7 +26,7 @@ from catalogscope.session import checkpoint_root
 #: Share of the documents that propose phrases, and how often a phrase must occur in them.
 SAMPLE_SHARE, SAMPLE_SUPPORT = 0.1, 2
 #: Bytes of text whose phrases are counted together before they are shuffled.
-SLICE = 16 << 20
+SLICE = 8 << 20
 
 # What a byte is: 0 a part of a word, 1 a blank (space, tab), 2 the end of a piece (. , ; : ! ? and line breaks).
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -87,18 +87,16 @@ def _counted(docs: DataFrame, longest: int, proposed: Broadcast | None = None, f
         for batch in batches:
             for part in slices(batch, "text", SLICE):
                 phrases = _Phrases(part)
-                found = []
                 for k in range(longest + 1):
                     hashes, wanted = phrases.at(k)
                     counted = wanted if k < 2 or proposed is None else wanted & _both(in_proposed)
                     if frequent is not None:
                         new = wanted & ~counted if k < 2 else wanted & ~counted & _both(possible)
                         possible = new | counted & may_contain(frequent.value, hashes)
-                    found.append(hashes[counted if frequent is None else new])
+                    distinct, n = np.unique(hashes[counted if frequent is None else new], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["phrase", "n"])
                     if proposed is not None and 0 < k < longest:
                         in_proposed = may_contain(proposed.value, hashes)
-                distinct, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(n)], ["phrase", "n"])
 
     return docs.select("text", "lang_hash").mapInArrow(count, "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
 
