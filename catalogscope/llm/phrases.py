@@ -26,7 +26,7 @@ from catalogscope.session import checkpoint_root
 #: Share of the documents that propose phrases, and how often a phrase must occur in them.
 SAMPLE_SHARE, SAMPLE_SUPPORT = 0.1, 2
 #: Bytes of text whose phrases are counted together before they are shuffled.
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 # What a byte is: 0 a part of a word, 1 a blank (space, tab), 2 the end of a piece (. , ; : ! ? and line breaks).
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -43,13 +43,13 @@ class _Phrases:
         kind = _KIND[data]
         # one space between words, so that a phrase is one run of bytes
         kept = np.append(True, (kind[1:] != 1) | (kind[:-1] != 1))[: len(data)]
-        starts = np.append(0, np.cumsum(kept))[starts]
+        starts = starts - np.searchsorted(np.flatnonzero(~kept), starts)
         kind = kind[kept]
         self.data = np.where(kind == 1, np.uint8(0x20), data[kept])
         self.begin, self.end = spans_of(kind == 0, starts)
         self.words = span_hashes(self.data, self.begin, self.end)
         self.row = np.searchsorted(starts, self.begin, side="right") - 1
-        self.piece = np.append(0, np.cumsum(kind == 2))[self.begin] + self.row
+        self.piece = np.searchsorted(np.flatnonzero(kind == 2), self.begin) + self.row
         self.lang = part.column("lang_hash").to_numpy().view(np.uint64)
 
     def at(self, k: int) -> tuple[np.ndarray, np.ndarray]:
