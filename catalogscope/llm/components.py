@@ -121,13 +121,25 @@ def _across(blocks: DataFrame, threshold: int, sets: Sets) -> DataFrame:
     return blocks.repartition(partitions, *key).groupBy(*key).applyInArrow(compare, "a long, b long")
 
 
-def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], DataFrame], sets: Sets, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs, counted: bool = True) -> DataFrame:
+def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], DataFrame], sets: Sets, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
     """Components of all similar items among those that share a key.
 
-    ``postings`` has ``key, item, size``. ``texts`` finds ``item, text`` of wanted items, and ``sets``
-    their shingles, whose Jaccard similarity counts. ``likely`` may thin out pairs ``a, b`` before that.
-    If ``counted``, ``size`` is the number of an item's shingles, and the item can only be similar to
-    one of at least ``threshold`` percent of it. Else it only says how much work an item is.
+    ``postings`` has ``key, item, size``, where ``size`` is the number of an item's shingles: it can only be
+    similar to one of at least ``threshold`` percent of it. The rest is as for ``clusters_around``.
+    """
+    hub = F.min(F.struct(F.xxhash64("item"), F.col("item").alias("hub"), F.col("size").alias("hub_size"))).alias("hub")
+    lists = postings.groupBy("key").agg(hub, F.min("item").alias("low"), F.max("item").alias("high"), (F.count("*") > 2).alias("more")).where("low < high").select("key", "hub.hub", "hub.hub_size", "more")
+    around = postings.join(lists, "key").groupBy("hub", "hub_size", "item", "size").agg(F.max("more").alias("more")).checkpoint()
+    return clusters_around(around, threshold, texts, sets, likely)
+
+
+def clusters_around(around: DataFrame, threshold: int, texts: Callable[[DataFrame], DataFrame], sets: Sets, likely: Callable[[DataFrame], DataFrame] = lambda pairs: pairs) -> DataFrame:
+    """Components of all similar items among those that share a hub.
+
+    ``around`` is stored and has ``hub, item, size, more`` for each item that shares a key with the hub, and for the hub:
+    ``size`` says how much work an item is, and ``more`` whether others have the key too. With ``hub_size``, sizes are
+    numbers of shingles, and items of too different a size aren't compared. ``texts`` finds ``item, text``
+    of wanted items, and ``sets`` their shingles, whose Jaccard similarity counts. ``likely`` may thin out pairs ``a, b`` before that.
 
     A large group of similar items must not become all its pairs. First every item
     is compared with the hub of each of its keys, which is the same item for most keys of a group. What this
@@ -136,11 +148,8 @@ def clusters(postings: DataFrame, threshold: int, texts: Callable[[DataFrame], D
     one link for each class. A pair that is left out is connected already, so no component is missed.
     Returns ``node, component`` for the items with a link.
     """
-    hub = F.min(F.struct(F.xxhash64("item"), F.col("item").alias("hub"), F.col("size").alias("hub_size"))).alias("hub")
-    lists = postings.groupBy("key").agg(hub, F.min("item").alias("low"), F.max("item").alias("high"), (F.count("*") > 2).alias("more")).where("low < high").select("key", "hub.hub", "hub.hub_size", "more")
-    around = postings.join(lists, "key").groupBy("hub", "hub_size", "item", "size").agg(F.max("more").alias("more")).checkpoint()
     pairs = around.where("item <> hub")
-    if counted:
+    if "hub_size" in around.columns:
         pairs = pairs.where(f"100 * least(size, hub_size) >= {threshold} * greatest(size, hub_size)")
     pairs = likely(pairs.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()).checkpoint()
     found = texts(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct())
