@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from catalogscope.llm.components import clusters_around, narrowed
+from catalogscope.llm.components import SKETCH, clusters_around, narrowed, near_sketches
 from catalogscope.llm.words import Substrings, distinct, mix, slices, span_hashes, spans_of, text_bytes, word_mask
 from catalogscope.session import fresh_shared_dir
 
@@ -29,8 +29,7 @@ SHINGLE = 5
 BANDS, JOINED = 26, 5
 #: Lines whose keys a task deals out together.
 DEALT = 1 << 17
-_VALUES = BANDS * JOINED
-_ORDERS = mix(np.arange(1, 2 * _VALUES + 1, dtype=np.uint64)) | np.uint64(1)
+_ORDERS = mix(np.arange(1, 2 * BANDS * JOINED + 1, dtype=np.uint64)) | np.uint64(1)
 _LOW_HALF, _HALF = np.uint64(0xFFFFFFFF), np.uint64(32)
 
 
@@ -44,7 +43,7 @@ def _shingles(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.
     return Substrings(data).hashes(edges[at], edges[np.minimum(at + SHINGLE, np.repeat(end, count))]), np.append(first, count.sum())
 
 
-def _min_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _min_hashes(hashes: np.ndarray, first: np.ndarray, values: int) -> np.ndarray:
     """The MinHash values of each line, one row for each, from its shingles' hashes.
 
     In each turn a shingle offers a number to one value, chosen by its hash, and the
@@ -52,14 +51,14 @@ def _min_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     turns. If random choices leave some out, each value gets a turn of its own at last.
     """
     empty = np.uint64(2**64 - 1)
-    low = np.full((len(first) - 1, _VALUES), empty)
+    low = np.full((len(first) - 1, values), empty)
     line = np.repeat(np.arange(len(first) - 1), np.diff(first))
     for turn, order in enumerate(_ORDERS):
         if not len(line):
             break
         drawn = hashes * order
-        value = ((drawn >> _HALF) * np.uint64(_VALUES) >> _HALF).astype(np.int64) if turn < _VALUES else turn - _VALUES
-        np.minimum.at(low.reshape(-1), line * _VALUES + value, (drawn & _LOW_HALF) | np.uint64(turn << 32))
+        value = ((drawn >> _HALF) * np.uint64(values) >> _HALF).astype(np.int64) if turn < values else turn - values
+        np.minimum.at(low.reshape(-1), line * values + value, (drawn & _LOW_HALF) | np.uint64(turn << 32))
         left = (low == empty).any(axis=1)[line]
         hashes, line = hashes[left], line[left]
     return low
@@ -67,13 +66,19 @@ def _min_hashes(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _band_keys(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The keys of each line, one row for each."""
-    low = _min_hashes(hashes, first).reshape(-1, BANDS, JOINED)
+    low = _min_hashes(hashes, first, BANDS * JOINED).reshape(-1, BANDS, JOINED)
     keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), low.shape[:2])
     for i in range(JOINED):
         keys = mix(keys + low[:, :, i])
     return keys
 
 
+def _sketch(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The two numbers of each line's sketch."""
+    low = mix(_min_hashes(hashes, first, 64))
+    return [np.packbits((low >> np.uint64(i) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64).ravel() for i in range(len(SKETCH))]
+
+
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Parts of the batches with their bytes and rows' starts, and begin, end and hash of each line with a word."""
     for batch in batches:
@@ -87,15 +92,17 @@ def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
 
 
 def _places(docs: DataFrame) -> DataFrame:
-    """Each line with a word as ``item``, its hash, with its document, place and bytes."""
+    """Each line with a word as ``item``, its hash, with its document, place, bytes and sketch."""
     schema = docs.select("doc", "version").schema.add("place", LongType()).add("item", LongType()).add("size", LongType())
+    for name in SKETCH:
+        schema = schema.add(name, LongType())
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, starts, begin, end, items in _split(batches):
             row = np.searchsorted(starts, begin, side="right") - 1
             feeds_before = np.append(0, np.cumsum(data == 0x0A))
             columns = [part.column(c).take(pa.array(row)) for c in ("doc", "version")]
-            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, (feeds_before[begin] - feeds_before[starts[row]], items, end - begin))], schema.names)
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, (feeds_before[begin] - feeds_before[starts[row]], items, end - begin, *_sketch(*_shingles(data, begin, end))))], schema.names)
 
     return docs.mapInArrow(place, schema)
 
@@ -176,8 +183,10 @@ def deduplicate_lines(docs: DataFrame, threshold: int = 80, text: str = "text",
     plain = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("version"), F.col(text).alias("text"))
     _places(plain).write.parquet(f"{folder}/places")
     places = spark.read.parquet(f"{folder}/places")
-    sizes = places.groupBy("item").agg(F.max("size").alias("size"))
-    _around(plain).join(sizes, "item").write.parquet(f"{folder}/around")
+    lines = places.groupBy("item").agg(*(F.max(c).alias(c) for c in ("size", *SKETCH)))
+    hubs = lines.select(F.col("item").alias("hub"), *(F.col(c).alias(f"hub_{c}") for c in SKETCH))
+    around = _around(plain).join(lines, "item").join(hubs, "hub")
+    around.select("hub", "item", "size", "more", *SKETCH, near_sketches("", "hub_").alias("near")).write.parquet(f"{folder}/around")
 
     def texts(wanted: DataFrame) -> DataFrame:
         return narrowed(_texts(plain), wanted.checkpoint(), "item").dropDuplicates(["item"]).checkpoint()
