@@ -69,7 +69,9 @@ def scan_licences(docs: DataFrame, known: DataFrame, text: str = "text", key: st
     repeated documents are each reported.
     """
     digests = known.select("licence_id", F.sha2(_whole(canonical(F.col("text"))), 256).alias("digest")).where(F.length(_whole(canonical(F.col("text")))) > 0).distinct()
-    plain = docs.select(F.col(key).alias("doc"), canonical(F.col(text)).alias("plain"))
-    lines = plain.select("doc", "plain", F.posexplode(F.concat(F.array("plain"), F.split("plain", "\n"))).alias("place", "part"))
-    parts = lines.where("place <> 1 or part <> plain").select("doc", F.when(F.col("place") > 0, F.col("place")).alias("line_no"), F.sha2(_whole(F.col("part")), 256).alias("digest"))
+    plain = docs.select(F.col(key).alias("doc"), canonical(F.col(text)).alias("plain")).withColumn("whole", _whole(F.col("plain")))
+    lines = plain.select("doc", "whole", F.posexplode(F.concat(F.array("whole"), F.split("plain", "\n"))).alias("place", "part"))
+    # blank lines would all have one digest, and a text's only line is the text
+    parts = lines.withColumn("part", F.trim("part")).where("part <> '' and (place = 0 or part <> whole)")
+    parts = parts.select("doc", F.when(F.col("place") > 0, F.col("place")).alias("line_no"), F.sha2("part", 256).alias("digest"))
     return parts.join(digests, "digest").select(F.col("doc").alias(key), "line_no", "licence_id")

@@ -161,9 +161,15 @@ def test_licences_in_other_spelling(spark):
     assert {tuple(r) for r in scan_licences(frame(spark, texts), known).collect()} == {(0, None, "MIT"), (1, 2, "Apache-2.0")}
 
 
+def test_a_notice_alone_is_reported_once(spark):
+    texts = ["Licensed under the MIT License\n", "\n\n  Licensed under the MIT License.", "Licensed under the MIT License\nLicensed under the MIT License"]
+    found = scan_licences(frame(spark, texts), known_licences(spark)).collect()
+    assert sorted((r.doc_id, r.line_no or 0, r.licence_id) for r in found) == [(0, 0, "MIT"), (1, 0, "MIT"), (2, 1, "MIT"), (2, 2, "MIT")]
+
+
 def test_long_licences_are_known_as_a_whole(spark):
     known = known_licences(spark)
-    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"]
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "LGPL-2.1-only", "LGPL-3.0-only", "GFDL-1.3-only"]
     full = [max((r.text for r in known.where(f"licence_id = '{name}'").collect()), key=len) for name in names]
     unwrapped = [*(re.sub(r"(?<=\S)\n[ \t]*(?=\S)", " ", text.partition("   APPENDIX")[0]) for text in (full[0], full[3])), full[0].replace("[yyyy] [name of copyright owner]", "2021 Made Up Ltd.")]
     found = scan_licences(frame(spark, [*full, *unwrapped]), known).where("line_no is null").collect()
