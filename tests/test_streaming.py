@@ -6,6 +6,7 @@ import time
 import pyarrow.parquet as pq
 import pytest
 
+from catalogscope import jobs
 from catalogscope.plans.flags import daily_flag_activity
 from catalogscope.plans.usage import daily_query_stats, daily_visits_by_type, user_activity_status
 from catalogscope.operators.visits import last_object_visit
@@ -164,3 +165,31 @@ def test_late_and_unsuffixed_files_are_counted(spark, cat, sf0001, tmp_path, sta
     os.utime(late.removesuffix(".parquet"), (month_before, month_before))
     reports.run_to_end(start(spark, cat, logs, root, max_files_per_trigger=2))
     same(read(spark, root), batch(cat))
+
+
+@pytest.mark.parametrize("name", [
+    "streaming_daily_article_visits",
+])
+def test_jobs_take_all_files_of_a_log_as_one_batch(spark, sf0001, monkeypatch, name):
+    class Opened(Exception):
+        pass
+
+    def open_log(spark, path, table, max_files_per_trigger=1):
+        raise Opened(max_files_per_trigger)
+
+    monkeypatch.setattr(reports, "log_stream", open_log)
+    monkeypatch.setattr(incremental, "log_stream", open_log)
+    with pytest.raises(Opened) as opened:
+        getattr(jobs, name)(spark, sf0001)
+    assert opened.value.args == (None,)
+
+
+@pytest.mark.parametrize("start, read, batch", [
+    (reports.start_daily_article_visits, reports.read_daily_article_visits, jobs.daily_article_visits),
+])
+def test_streamed_batches_add_up_after_a_restart(spark, cat, sf0001, tmp_path, start, read, batch):
+    logs, root = str(tmp_path / "visits"), str(tmp_path / "state")
+    for first, last in ((1, None), (0, 1)):
+        split_log(table_path(sf0001, "catalog_visits"), logs, 3, first=first, last=last)
+        reports.run_to_end(start(spark, cat, logs, root))
+    same(read(spark, root), batch(spark, sf0001))
