@@ -170,6 +170,7 @@ def test_late_and_unsuffixed_files_are_counted(spark, cat, sf0001, tmp_path, sta
 @pytest.mark.parametrize("name", [
     "streaming_daily_article_visits",
     "streaming_last_object_visit",
+    "streaming_workbook_profiles",
 ])
 def test_jobs_take_all_files_of_a_log_as_one_batch(spark, sf0001, monkeypatch, name):
     class Opened(Exception):
@@ -188,6 +189,7 @@ def test_jobs_take_all_files_of_a_log_as_one_batch(spark, sf0001, monkeypatch, n
 @pytest.mark.parametrize("start, read, batch", [
     (reports.start_daily_article_visits, reports.read_daily_article_visits, jobs.daily_article_visits),
     (reports.start_last_object_visit, reports.read_last_object_visit, jobs.last_object_visit),
+    (reports.start_workbook_profiles, reports.read_workbook_profiles, jobs.workbook_profiles),
 ])
 def test_streamed_batches_add_up_after_a_restart(spark, cat, sf0001, tmp_path, start, read, batch):
     logs, root = str(tmp_path / "visits"), str(tmp_path / "state")
