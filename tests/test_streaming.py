@@ -177,6 +177,7 @@ def test_late_and_unsuffixed_files_are_counted(spark, cat, sf0001, tmp_path, sta
     "streaming_daily_bi_visits",
     "daily_query_stats_incremental",
     "streaming_daily_query_stats",
+    "streaming_daily_visits_by_type",
 ])
 def test_jobs_take_all_files_of_a_log_as_one_batch(spark, sf0001, monkeypatch, name):
     class Opened(Exception):
