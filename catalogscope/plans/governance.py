@@ -17,6 +17,9 @@ from catalogscope.sources.schemas import KEY, TABLES, VALUE_SLOTS
 
 DEPRECATION = 3
 
+#: Tasks over which the visits of one object are spread at most.
+SHARES = 16
+
 
 def _named_live_objects(cat: Catalog) -> DataFrame:
     """Live objects of a known type, with its name."""
@@ -75,14 +78,17 @@ def deprecated_object_users(cat: Catalog) -> DataFrame:
     """Who still visits a live object after it was first flagged as deprecated: one row per object and account.
 
     Only visits later than the first deprecation flag count. Visits without a time or by an unknown
-    account don't; disabled accounts do.
+    account don't; disabled accounts do. Each object's visits are dealt out in :data:`SHARES`, so those of a
+    busy page don't meet in one task, and they are counted per account before these are looked up.
     """
     flagged = cat.flags.where(F.col("flag_type") == DEPRECATION).groupBy(*KEY).agg(F.min("ts_created").alias("deprecated_at"))
     objects = _named_live_objects(cat).join(flagged, KEY)
-    since = cat.visits.join(objects.select(*KEY, "deprecated_at"), KEY).where(F.col("timestamp") > F.col("deprecated_at"))
-    since = since.groupBy(*KEY, "user_id").agg(F.count(F.lit(1)).alias("visits_since"), F.max("timestamp").alias("last_visit"))
+    shares = objects.withColumn("share", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SHARES - 1).cast("bigint"))))
+    visits = cat.visits.withColumn("share", F.pmod(F.xxhash64("user_id", "timestamp"), F.lit(SHARES)).cast("bigint"))
+    since = visits.join(shares, [*KEY, "share"]).where(F.col("timestamp") > F.col("deprecated_at"))
+    since = since.groupBy(*objects.columns, "user_id").agg(F.count(F.lit(1)).alias("visits_since"), F.max("timestamp").alias("last_visit"))
     users = cat.users.select("user_id", "user_name", "email", "is_active")
-    return since.join(users, "user_id").join(objects, KEY).select(
+    return since.join(users, "user_id").select(
         *KEY, "object_type_name", "object_url", "deprecated_at", "user_id", "user_name", "email", "is_active", "visits_since", "last_visit"
     )
 
