@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogscope.functions.joins import thinned_out
 from catalogscope.operators.attributes import LIVE_KEYS_CTE, live_objects
 from catalogscope.operators.stewardship import resolve_user_refs
 from catalogscope.plans.sinks import write_report
@@ -167,12 +168,13 @@ def dangling_rows(cat: Catalog, reference: Reference) -> DataFrame:
     """The source's rows, unchanged, whose reference is complete but leads nowhere.
 
     The lost references are found among the different ones, so neither a busy user nor a common
-    value brings many rows to one task.
+    value brings many rows to one task. Most of the source's other rows are left out where they are read,
+    so only about as much is shuffled as is returned.
     """
     source, columns = cat.table(reference.source), list(reference.columns)
     target = cat.table(reference.target).select(*[F.col(c).alias(name) for c, name in zip(reference.target_columns, columns, strict=True)])
     lost = source.select(*columns).dropna().distinct().join(target, columns, "left_anti")
-    return source.join(lost, columns, "left_semi").select(*TABLES[reference.source].fieldNames())
+    return thinned_out(source, columns, lost, columns).join(lost, columns, "left_semi").select(*TABLES[reference.source].fieldNames())
 
 
 def catalog_reference_audit(cat: Catalog, quarantine: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from catalogscope import jobs
 from catalogscope.operators import attributes
 from catalogscope.operators.stewardship import resolve_user_refs
-from catalogscope.plans.governance import deprecated_object_users
+from catalogscope.plans.governance import REFERENCES, dangling_rows, deprecated_object_users
 from catalogscope.plans.stewardship import steward_coverage, stewarded_objects
 from catalogscope.sources.catalog import read_catalog
 
@@ -124,3 +124,11 @@ def test_visits_of_a_deprecated_page_are_spread_over_tasks(spark, sf0001, withou
     scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "timestamp" in line)
     above = next(line for line in reversed(lines[:scan]) if "Exchange" in line)
     assert "hashpartitioning(object_uuid" in above and "share" in above
+
+
+@pytest.mark.parametrize("reference", REFERENCES, ids=lambda r: f"{r.source}-{r.target}")
+def test_rows_with_a_valid_reference_are_gone_before_a_shuffle(spark, sf0001, without_static_broadcast, reference):
+    lines = plan_of(dangling_rows(read_catalog(spark, sf0001), reference)).splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line)
+    above = [line for line in lines[:scan] if "Exchange" in line or "BroadcastHashJoin" in line]
+    assert "BroadcastHashJoin" in above[-1] and "xxhash64" in above[-1]
