@@ -67,6 +67,19 @@ def test_frequent_phrases_do_not_depend_on_the_sample(docs, counted, monkeypatch
     assert len(result) == len(set(result)) and set(result) == expected
 
 
+def test_frequent_phrases_are_spelled_in_few_places(docs, monkeypatch):
+    spelled, rows = phrases._spelled, []
+
+    def watched(*args):
+        result = spelled(*args)
+        rows.append(result.count())
+        return result
+
+    monkeypatch.setattr(phrases, "_spelled", watched)
+    found = frequent_phrases(docs.repartition(40).checkpoint(), 30).count()
+    assert found > 100 and sum(rows) < 10 * found, (found, rows)
+
+
 def test_collocations_equal_brute_force(docs, counted):
     found, total = counted
     expected = []
