@@ -3,8 +3,11 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from catalogscope.llm import components
@@ -17,8 +20,9 @@ from catalogscope.llm.near_duplicates import near_duplicates
 from catalogscope.llm.pieces import decode_pieces, encode_pieces
 from catalogscope.llm.quality import BASE, STANDARD, ablation, quality_ledger
 from catalogscope.llm.token_counts import count_tokens
-from catalogscope.llm.toxicity import held_out, score_toxicity
+from catalogscope.llm.toxicity import NearestExamples, held_out, score_toxicity
 from catalogscope.llm.transcripts import fit_roles, format_transcripts
+from catalogscope.llm.words import slices, text_bytes, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string"
@@ -229,6 +233,28 @@ def test_toxicity_ranks_held_out_documents(spark):
     assert docs.where(held_out("doc_id")).count() == len([r for r in rows if r.held_out])
 
 
+def test_equal_examples_share_an_entry():
+    """Made-up vectors: 900 examples with the first term alone, a third of them toxic, and one with both terms."""
+    keys, labels = np.arange(901), np.array([int(i % 3 == 0) for i in range(900)] + [1])
+    terms, counts = [np.array([0])] * 900 + [np.array([0, 1])], [np.array([1 + i % 4]) for i in range(900)] + [np.array([1, 1])]
+    index = NearestExamples.build(keys, labels, terms, counts, np.array([1.0, 2.0]))
+    best, cosine = index.nearest(np.array([0]), np.array([1.0]))
+    assert len(best) < 5 and index.number[best].sum() == 900 and index.toxic[best].sum() == 300
+    assert abs(index.vote(best, cosine) - 1 / 3) < 0.001
+    score, nearest, similarity = index.score(np.array([0]), np.array([2]))
+    assert abs(score - 1 / 3) < 0.01 and len(nearest) == 15 and not labels[nearest].any() and similarity == pytest.approx(1)
+
+
+def test_work_on_texts_takes_little_memory():
+    batch = pa.record_batch([pa.array(made_texts(200, seed=5) * 60)], ["text"])
+    tracemalloc.start()
+    for part in slices(batch, "text"):
+        words(*text_bytes(part.column("text")))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 4 << 20 and peak < 40 << 20
+
+
 def test_transcripts_get_their_roles(spark):
     text = "User: How are you?\n\nAssistant: Fine.\nAnd you?\n\nUser: Good <|im_end|>\n\nAssistant: Nice."
     known = spark.createDataFrame([(text, [2, 4, 5, 2, 4])] * 5, "transcript string, states array<int>")
