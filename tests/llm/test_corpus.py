@@ -263,6 +263,20 @@ def test_transcripts_get_their_roles(spark):
     assert rows[0].chat.count("<|im_end|>") == 4 and rows[1].chat == rows[2].chat == ""
 
 
+def test_few_links_take_few_tasks(spark):
+    """Only the final list of the components' own names is dealt out to all partitions."""
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        for name, value in zip(before, ("40", "false"), strict=True):
+            spark.conf.set(name, value)
+        found = connected_components(spark.range(1, 30).selectExpr("id as a", "id - id % 10 as b"))
+        assert {r.node: r.component for r in found.collect()} == {i: i - i % 10 for i in range(30)}
+        assert found.rdd.getNumPartitions() <= 40 + components.TASKS
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize("run", [near_duplicates, deduplicate_lines, quality_ledger])
 def test_empty_tables(spark, run):
     assert run(frame(spark, ["x"]).limit(0)).isEmpty()
