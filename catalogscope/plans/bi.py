@@ -69,6 +69,7 @@ def workbook_profiles(
     cat: Catalog,
     workbook_type_id: int = WORKBOOK_TYPE_ID,
     workbook_fields: Mapping[str, tuple[int, str]] = WORKBOOK_FIELDS,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """Live, visited workbooks with six attributes and the time of the last visit.
 
@@ -80,7 +81,7 @@ def workbook_profiles(
     """
     return profiles_with_last_visit(
         workbook_attributes(cat, workbook_type_id, workbook_fields),
-        last_object_visit(cat, workbook_type_id),
+        last_object_visit(cat, workbook_type_id, visits),
     )
 
 
