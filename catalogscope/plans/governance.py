catalog_reference_audit: search lost references once, count each table once

Symptom: the audit read its tables up to four times for each reference: twice to find the lost references, once to set their rows aside and once to count.
Evidence: at 0.16 GB it read 55.1 million rows and shuffled 299 MB. Two equal stages over the visit log each wrote 77 MB of page keys, since the search for lost references was planned once for the thinned-out read and once for the exact join.
Fix: the lost references of each pair of tables are stored while the audit runs and used for both. The rows and NULLs of all references of a table are counted in one pass over it.
Effect: at 1 GB of input CPU 798 -> 512 s, shuffle 2.78 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 6.25 -> 5.21 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3281 -> 2254 s, shuffle 23.32 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 37.49 -> 31.26 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 319 -> 285 MB; with hot keys, at 1 GB of input CPU 810 -> 606 s, shuffle 2.61 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 5.68 -> 4.75 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 380 -> 168 MB.

@@ -15,6 +15,7 @@ from catalogscope.operators.stewardship import resolve_user_refs
 from catalogscope.plans.sinks import write_report
 from catalogscope.sources.catalog import Catalog
 from catalogscope.sources.schemas import KEY, TABLES, VALUE_SLOTS
+from catalogscope.staging import staged
 
 DEPRECATION = 3
 
@@ -169,28 +170,40 @@ def dangling_rows(cat: Catalog, reference: Reference) -> DataFrame:
 
     The lost references are found among the different ones, so neither a busy user nor a common
     value brings many rows to one task. Most of the source's other rows are left out where they are read,
-    so only about as much is shuffled as is returned.
+    so only about as much is shuffled as is returned. The lost references are needed twice, and
+    a staging scope stores them in between.
     """
     source, columns = cat.table(reference.source), list(reference.columns)
     target = cat.table(reference.target).select(*[F.col(c).alias(name) for c, name in zip(reference.target_columns, columns, strict=True)])
-    lost = source.select(*columns).dropna().distinct().join(target, columns, "left_anti")
+    lost = cat.shared(
+        f"lost_{reference.source}_{reference.target}",
+        lambda: source.select(*columns).dropna().distinct().join(target, columns, "left_anti"),
+    )
     return thinned_out(source, columns, lost, columns).join(lost, columns, "left_semi").select(*TABLES[reference.source].fieldNames())
 
 
+def _reference_counts(cat: Catalog, source: str) -> DataFrame:
+    """For each reference of one table, all rows and those with NULL in it, from one pass over the table."""
+    nulls = {r.target: reduce(lambda a, b: a | b, [F.col(c).isNull() for c in r.columns]) for r in REFERENCES if r.source == source}
+    counts = cat.table(source).agg(F.count(F.lit(1)).alias("total"), *[F.count(F.when(is_null, F.lit(1))).alias(target) for target, is_null in nulls.items()])
+    return counts.unpivot("total", list(nulls), "target_table", "null").withColumn("source_table", F.lit(source))
+
+
 def catalog_reference_audit(cat: Catalog, quarantine: str) -> DataFrame:
     """Count per reference between the tables which rows are NULL, matched or dangling, and set the dangling ones aside.
 
     Each reference's dangling rows go to ``<quarantine>/<source>-<target>``, replacing those of an earlier run.
+    The lost references are kept in the shared checkpoint folder until these are written.
     """
-    counts = []
-    for reference in REFERENCES:
+    paths = {reference: os.path.join(quarantine, f"{reference.source}-{reference.target}") for reference in REFERENCES}
+    with staged(cat) as shared:
+        for reference, path in paths.items():
+            write_report(dangling_rows(shared, reference), path)
+    counts = [_reference_counts(cat, source).withColumn("lost", F.lit(0)) for source in dict.fromkeys(r.source for r in REFERENCES)]
+    for reference, path in paths.items():
         names = [F.lit(reference.source).alias("source_table"), F.lit(reference.target).alias("target_table")]
-        path = os.path.join(quarantine, f"{reference.source}-{reference.target}")
-        write_report(dangling_rows(cat, reference), path)
-        is_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in reference.columns])
-        every = cat.table(reference.source).agg(F.count(F.lit(1)).alias("total"), F.count(F.when(is_null, F.lit(1))).alias("null"))
         lost = cat.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("lost"))
-        counts += [every.select(*names, "total", "null", F.lit(0).alias("lost")), lost.select(*names, F.lit(0).alias("total"), F.lit(0).alias("null"), "lost")]
+        counts.append(lost.select(*names, F.lit(0).alias("total"), F.lit(0).alias("null"), "lost"))
     sums = reduce(DataFrame.unionByName, counts).groupBy("source_table", "target_table").agg(*[F.sum(c).alias(c) for c in ("total", "null", "lost")])
     return sums.selectExpr("source_table", "target_table", "total as total_rows", "`null` as null_rows", "total - `null` - lost as matched_rows", "lost as dangling_rows")
 

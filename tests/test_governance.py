@@ -148,3 +148,18 @@ def test_audit_counts_and_sets_aside_lost_references(spark, cat, tmp_path):
     for reference in REFERENCES:
         stored = spark.read.parquet(os.path.join(str(tmp_path), f"{reference.source}-{reference.target}"))
         assert stored.columns == TABLES[reference.source].fieldNames() and rows(stored) == rows(dangling_rows(cat, reference))
+
+
+def test_audit_counts_each_reference_of_a_row_by_itself(spark, tmp_path):
+    """Repeated rows count each time, and an empty table has only zeros."""
+    visits = [(1, "a", 1, None), (1, "a", 1, None), (None, "a", 1, None), (2, None, 1, None), (2, None, 1, None), (2, "a", 77, None), (None, None, None, None)]
+    cat = make_catalog(
+        spark, catalog_users=[(1, "ann", None, None, None, None, None)], catalog_objects=[("a", 1, None), ("a", 1, None)], catalog_visits=visits
+    )
+    found = {(r.source_table, r.target_table): tuple(r)[2:] for r in catalog_reference_audit(cat, str(tmp_path)).collect()}
+    assert found["catalog_visits", "catalog_users"] == (7, 2, 2, 3)
+    assert found["catalog_visits", "catalog_objects"] == (7, 3, 3, 1)
+    assert found["catalog_visits", "object_types"] == (7, 1, 5, 1)
+    assert found["query_log", "catalog_users"] == (0, 0, 0, 0)
+    lost = spark.read.parquet(os.path.join(str(tmp_path), "catalog_visits-catalog_users"))
+    assert rows(lost, "user_id", "object_uuid", "object_type_id") == [(2, "a", 77), (2, None, 1), (2, None, 1)]

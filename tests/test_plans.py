@@ -5,9 +5,10 @@ import pytest
 from catalogscope import jobs
 from catalogscope.operators import attributes
 from catalogscope.operators.stewardship import resolve_user_refs
-from catalogscope.plans.governance import REFERENCES, dangling_rows, deprecated_object_users
+from catalogscope.plans.governance import REFERENCES, catalog_reference_audit, dangling_rows, deprecated_object_users
 from catalogscope.plans.stewardship import steward_coverage, stewarded_objects
 from catalogscope.sources.catalog import read_catalog
+from catalogscope.staging import staged
 
 BATCH_JOBS = [
     "attribute_by_id", "attribute_by_name", "deletion_status", "live_objects", "types_matching",
@@ -132,3 +133,14 @@ def test_rows_with_a_valid_reference_are_gone_before_a_shuffle(spark, sf0001, wi
     scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line)
     above = [line for line in lines[:scan] if "Exchange" in line or "BroadcastHashJoin" in line]
     assert "BroadcastHashJoin" in above[-1] and "xxhash64" in above[-1]
+
+
+def test_audit_reads_each_table_once_for_its_counts(spark, sf0001, tmp_path):
+    plan = plan_of(catalog_reference_audit(read_catalog(spark, sf0001), str(tmp_path)))
+    assert plan.count("catalog_visits.parquet") == plan.count("object_field_values.parquet") == 1
+
+
+def test_stored_lost_references_are_not_searched_again(spark, sf0001):
+    with staged(read_catalog(spark, sf0001)) as cat:
+        plan = plan_of(dangling_rows(cat, REFERENCES[0]))
+    assert plan.count("catalog_visits.parquet") == 1 and "catalog_users.parquet" not in plan
