@@ -280,3 +280,19 @@ def test_few_links_take_few_tasks(spark):
 @pytest.mark.parametrize("run", [near_duplicates, deduplicate_lines, quality_ledger])
 def test_empty_tables(spark, run):
     assert run(frame(spark, ["x"]).limit(0)).isEmpty()
+
+
+def test_wanted_texts_are_shuffled_once_for_both_joins(spark):
+    docs = spark.createDataFrame([(1, 10, "a"), (1, 11, "b"), (2, 10, "c"), (None, 10, "d"), (3, None, "e"), (1, 10, "f")], "doc long, version long, text string")
+    wanted = spark.createDataFrame([(1, 10, 7), (1, 10, 7), (2, 11, 8), (None, 10, 9)], "doc long, version long, item long")
+    kept = components.narrowed(docs, wanted, "doc", "version")
+    assert sorted(r.text for r in kept.collect()) == ["a", "f"]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = components.narrowed(docs, wanted, "doc", "version").join(wanted, ["doc", "version"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # the texts, the wanted rows to look them up, and these again with their items
+    assert plan.count("Exchange hashpartitioning(doc") == 3
